@@ -1,0 +1,3 @@
+SELECT cd_produto, dt_pesquisa, count(*)::BIGINT AS n_obs, count(vl_preco_pesquisado)::BIGINT AS n_priced,
+       sum(vl_preco_pesquisado)::DOUBLE / count(vl_preco_pesquisado) AS avg_price
+FROM typed GROUP BY cd_produto, dt_pesquisa

@@ -69,14 +69,21 @@ def first_per_key(df: DataFrame, key: Sequence[str], position: str) -> DataFrame
     return picked.select(*key, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
-def new_members(candidates: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Candidates whose natural key is not stored yet (left anti-join)."""
+def natural_keys(stored: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Distinct natural keys of stored members, as ``_nk0.._nkN``."""
+    keys = spec.natural_key(stored)
+    return stored.select(*[k.alias(f"_nk{i}") for i, k in enumerate(keys)]).distinct()
+
+
+def new_members(candidates: DataFrame, stored_keys: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Candidates whose natural key is not stored yet (left anti-join).
+
+    ``stored_keys`` comes from :func:`natural_keys`; the caller decides whether
+    it is small enough to broadcast."""
     cand_keys = spec.natural_key(candidates)
-    stored_keys = spec.natural_key(stored)
     names = [f"_nk{i}" for i in range(len(cand_keys))]
     left = candidates.select("*", *[k.alias(n) for k, n in zip(cand_keys, names)])
-    right = stored.select(*[k.alias(n) for k, n in zip(stored_keys, names)]).distinct()
-    return left.join(right, names, "left_anti").drop(*names)
+    return left.join(stored_keys, names, "left_anti").drop(*names)
 
 
 def sentinel_rows(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
@@ -87,12 +94,6 @@ def sentinel_rows(spark: SparkSession, spec: DimensionSpec) -> DataFrame:
     return spark.createDataFrame(rows, spec.schema)
 
 
-def next_surrogate_key(stored: DataFrame, key: str) -> int:
-    """Stored maximum key + 1, or 1 for an empty dimension (sentinels are negative)."""
-    row = stored.agg(F.max(key).alias("m")).first()
-    return max(row["m"] or 0, 0) + 1
-
-
 @dataclass
 class DimensionLoad:
     table: str
@@ -100,29 +101,58 @@ class DimensionLoad:
     first_load: bool
 
 
+@dataclass
+class PendingMembers:
+    """New members of one dimension, found but not yet numbered or written."""
+    spec: DimensionSpec
+    table: Table
+    first: bool
+    fresh: DataFrame
+    max_key: int
+
+
+def stored_extent(stored: DataFrame, spec: DimensionSpec) -> tuple[int, int]:
+    """(row count, largest key) of a stored dimension; one small job."""
+    row = stored.agg(F.count(F.lit(1)).alias("n"), F.max(spec.key).alias("m")).first()
+    return int(row["n"]), max(int(row["m"] or 0), 0)
+
+
+def count_new_members(pending: Sequence[PendingMembers]) -> dict[str, int]:
+    """Number of new members per dimension, all counted in one Spark job."""
+    parts = [p.fresh.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(p.spec.name).alias("t"), "n")
+             for p in pending]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {row["t"]: int(row["n"]) for row in union.collect()}
+
+
+def write_members(spark: SparkSession, p: PendingMembers, n_new: int, label: str) -> DimensionLoad:
+    """Number the new members after the stored maximum and publish them atomically.
+
+    The first load also writes the three sentinels, even with no members."""
+    if not p.first and n_new == 0:
+        return DimensionLoad(p.spec.name, 0, False)
+    start = 1 if p.first else p.max_key + 1
+    rows = None
+    if n_new:
+        rows = number_rows(p.fresh, p.spec.order(p.fresh), p.spec.key, start=start) \
+            .select(p.spec.key, *p.spec.attributes)
+    if p.first:
+        sentinels = sentinel_rows(spark, p.spec)
+        rows = sentinels if rows is None else sentinels.unionByName(rows)
+    p.table.publish_batch(p.table.stage_write(rows), label)
+    return DimensionLoad(p.spec.name, n_new, p.first)
+
+
 def load_dimension(spark: SparkSession, table: Table, spec: DimensionSpec, candidates: DataFrame,
                    label: str) -> DimensionLoad:
     """Append the unseen members of ``candidates`` (in stored form) to a dimension."""
-    first = not table.exists()
     stored = table.read()
-    fresh = new_members(candidates.select(*spec.attributes), stored, spec)
-    if not first and fresh.isEmpty():
-        return DimensionLoad(spec.name, 0, False)
-    start = 1 if first else next_surrogate_key(stored, spec.key)
-    numbered = number_rows(fresh, spec.order(fresh), spec.key, start=start) \
-        .select(spec.key, *spec.attributes)
-    if first:
-        rows = sentinel_rows(spark, spec).unionByName(numbered)
-    else:
-        rows = numbered
-    pending = table.stage_write(rows)
-    written = spark.read.schema(spec.schema).parquet(pending).count()
-    added = written - (len(SENTINELS) if first else 0)
-    if written == 0:
-        table.discard(pending)
-    else:
-        table.publish_batch(pending, label)
-    return DimensionLoad(spec.name, added, first)
+    n_rows, max_key = stored_extent(stored, spec)
+    fresh = new_members(candidates.select(*spec.attributes), natural_keys(stored, spec), spec)
+    pending = PendingMembers(spec, table, n_rows == 0, fresh, max_key)
+    return write_members(spark, pending, count_new_members([pending])[spec.name], label)
 
 
 def lookup_map(dim: DataFrame, spec: DimensionSpec, names: Sequence[str]) -> DataFrame:

@@ -39,6 +39,13 @@ def unpivot_counts(wide: DataFrame, labels: list[tuple], label_names: list[str],
 
 def staged_survey_violations(staged: DataFrame) -> DataFrame:
     """Per (column, rule), the staged lines that break the load's format rules."""
+    checks = survey_rule_checks()
+    wide = staged.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
+    return unpivot_counts(wide, [lab for lab, _ in checks], ["column_name", "rule"], "violations")
+
+
+def survey_rule_checks() -> list[tuple[tuple[str, str], Column]]:
+    """((column, rule), condition true for a breaking line) for every load rule."""
     checks: list[tuple[tuple[str, str], Column]] = []
     for c in sv.REQUIRED_COLUMNS:
         checks.append(((c, "not_null"), F.col(c).isNull()))
@@ -48,8 +55,7 @@ def staged_survey_violations(staged: DataFrame) -> DataFrame:
                    F.col("DATA_PESQUISA").isNotNull() & cl.try_day_first_date("DATA_PESQUISA").isNull()))
     checks.append((("PRECO_PESQUISADO", "price"),
                    F.col("PRECO_PESQUISADO").isNotNull() & ~cl.is_price_text("PRECO_PESQUISADO")))
-    wide = staged.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
-    return unpivot_counts(wide, [lab for lab, _ in checks], ["column_name", "rule"], "violations")
+    return checks
 
 
 def distinct_lines(staged: DataFrame) -> DataFrame:

@@ -191,12 +191,21 @@ def cheapest_store_per_product(star: DataFrame) -> DataFrame:
 
 
 def price_dispersion_by_product(star: DataFrame) -> DataFrame:
+    """Count, range, mean and sample standard deviation of prices per product.
+
+    The variance comes from exact integer sums of cents and squared cents,
+    so it does not depend on row order or partitioning."""
+    cents = (F.col(PRICE) * 100).cast("decimal(38,0)")
+    n = F.count(PRICE)
+    s1, s2 = F.sum(cents), F.sum(cents * cents)
+    numerator = n.cast("decimal(38,0)") * s2 - s1 * s1
+    stddev = F.when(n >= 2, F.sqrt(numerator.cast("double") / (n.cast("double") * (n - 1).cast("double")))
+                    / F.lit(100.0))
     return star.groupBy("cd_produto", "ds_produto").agg(
-        F.count(PRICE).alias("n_priced"),
+        n.alias("n_priced"),
         F.count_if(F.col(PRICE).isNull()).alias("n_null"),
         F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price"),
-        an.mean_price(),
-        F.stddev_samp(F.col(PRICE).cast("double")).alias("stddev_price"))
+        an.mean_price(), stddev.alias("stddev_price"))
 
 
 def store_count_by_chain_neighbourhood(star: DataFrame) -> DataFrame:

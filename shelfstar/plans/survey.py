@@ -151,32 +151,10 @@ def calendar_members(spark: SparkSession, start: dt.date = CALENDAR_START,
     return spine.select("dt_referencia", *cal.calendar_attributes("dt_referencia"))
 
 
-def neighbourhood_members(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        cl.integer_code("CODIGO_BAIRRO", "CODIGO_BAIRRO").alias("cd_bairro"),
-        neighbourhood_name().alias("ds_bairro"),
-        city_name().alias("no_cidade")).distinct()
-
-
-def packaging_members(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        cl.integer_code("CODIGO_TIPO_EMBALAGEM_PRODUTO", "CODIGO_TIPO_EMBALAGEM_PRODUTO").alias("cd_embalagem"),
-        F.col("TIPO_EMBALAGEM_PRODUTO_DESCRICAO").alias("ds_embalagem"),
-        F.col("TIPO_EMBALAGEM_PRODUTO_SIGLA").alias("ds_embalagem_sigla")).distinct()
-
-
-def unit_members(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        cl.integer_code("CODIGO_TIPO_UNIDADE_MEDIDA_PRODUTO",
-                        "CODIGO_TIPO_UNIDADE_MEDIDA_PRODUTO").alias("cd_unidade_medida"),
-        F.col("TIPO_UNIDADE_MEDIDA_PRODUTO_DESCRICAO").alias("ds_unidade_medida"),
-        F.col("TIPO_UNIDADE_MEDIDA_PRODUTO_SIGLA").alias("ds_unidade_medida_sigla")).distinct()
-
-
-def store_members(staged: DataFrame) -> DataFrame:
+def _store_columns():
     chain = cl.pad_code(cl.integer_code("CODIGO_ESTABELECIMENTO", "CODIGO_ESTABELECIMENTO"), 2)
     branch = cl.pad_code(cl.integer_code("CODIGO_ESTABELECIMENTO_FILIAL", "CODIGO_ESTABELECIMENTO_FILIAL"), 4)
-    return staged.select(
+    return [
         F.concat(chain, branch).alias("cd_estabelecimento"),
         chain.alias("cd_rede"),
         branch.alias("cd_filial"),
@@ -186,7 +164,68 @@ def store_members(staged: DataFrame) -> DataFrame:
         F.col("COMPLEMENTO_ENDERECO_ESTABELECIMENTO").alias("ds_complemento_endereco"),
         cl.clean_phone("TELEFONE_ESTABELECIMENTO").alias("nu_telefone"),
         F.col("ESTABELECIMENTO_REDE").alias("ds_rede"),
-        F.col("ESTABELECIMENTO_RAZAO_SOCIAL").alias("ds_razao_social")).distinct()
+        F.col("ESTABELECIMENTO_RAZAO_SOCIAL").alias("ds_razao_social"),
+    ]
+
+
+def _member_columns():
+    """Stored-form columns of the four dimensions drawn from survey lines."""
+    return {
+        "d_bairro": [cl.integer_code("CODIGO_BAIRRO", "CODIGO_BAIRRO").alias("cd_bairro"),
+                     neighbourhood_name().alias("ds_bairro"), city_name().alias("no_cidade")],
+        "d_embalagem": [
+            cl.integer_code("CODIGO_TIPO_EMBALAGEM_PRODUTO", "CODIGO_TIPO_EMBALAGEM_PRODUTO").alias("cd_embalagem"),
+            F.col("TIPO_EMBALAGEM_PRODUTO_DESCRICAO").alias("ds_embalagem"),
+            F.col("TIPO_EMBALAGEM_PRODUTO_SIGLA").alias("ds_embalagem_sigla")],
+        "d_unidade_medida": [
+            cl.integer_code("CODIGO_TIPO_UNIDADE_MEDIDA_PRODUTO",
+                            "CODIGO_TIPO_UNIDADE_MEDIDA_PRODUTO").alias("cd_unidade_medida"),
+            F.col("TIPO_UNIDADE_MEDIDA_PRODUTO_DESCRICAO").alias("ds_unidade_medida"),
+            F.col("TIPO_UNIDADE_MEDIDA_PRODUTO_SIGLA").alias("ds_unidade_medida_sigla")],
+        "d_estabelecimento": _store_columns(),
+    }
+
+
+def survey_dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
+    """Distinct candidate members of all survey-drawn dimensions in one pass.
+
+    One grouping-sets aggregate reads the staged lines once and shuffles
+    once for the four dimensions; each dimension's rows are picked out by
+    their grouping id.  Partial aggregation keeps the shuffle to distinct
+    members per task, so hot codes cost nothing extra."""
+    groups = _member_columns()
+    projected = staged.select(*[c for cols in groups.values() for c in cols])
+    names = {dim: [f.name for f in _dimension_schema(dim).fields[1:]] for dim in groups}
+    all_cols = [c for dim in groups for c in names[dim]]
+    grouped = projected.groupingSets([names[dim] for dim in groups], *all_cols) \
+        .agg(F.grouping_id().alias("_gid"))
+    n = len(all_cols)
+    out = {}
+    for dim in groups:
+        gid = sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in names[dim])
+        out[dim] = grouped.where(F.col("_gid") == gid).select(*names[dim])
+    return out
+
+
+def _dimension_schema(name: str) -> StructType:
+    return {"d_bairro": D_BAIRRO, "d_embalagem": D_EMBALAGEM, "d_unidade_medida": D_UNIDADE_MEDIDA,
+            "d_estabelecimento": D_ESTABELECIMENTO}[name]
+
+
+def neighbourhood_members(staged: DataFrame) -> DataFrame:
+    return staged.select(*_member_columns()["d_bairro"]).distinct()
+
+
+def packaging_members(staged: DataFrame) -> DataFrame:
+    return staged.select(*_member_columns()["d_embalagem"]).distinct()
+
+
+def unit_members(staged: DataFrame) -> DataFrame:
+    return staged.select(*_member_columns()["d_unidade_medida"]).distinct()
+
+
+def store_members(staged: DataFrame) -> DataFrame:
+    return staged.select(*_store_columns()).distinct()
 
 
 def product_members(staged_catalogue: DataFrame) -> DataFrame:

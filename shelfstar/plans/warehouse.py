@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.functions import cleanse as cl
-from shelfstar.operators.dimension import UNKNOWN_KEY, DimensionLoad, load_dimension, lookup_map
-from shelfstar.operators.lookup import lookup_key, sized_broadcast
+from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMembers, count_new_members,
+                                           lookup_map, natural_keys, new_members, stored_extent, write_members)
+from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
 from shelfstar.sources.storage import Table
 
@@ -64,11 +65,29 @@ class StagedDataError(ValueError):
     """Raised when staged lines break the load's format rules."""
 
 
+@dataclass
+class _DimensionState:
+    """A dimension as published, cached with its size for the current run.
+
+    Dimensions are small next to the fact and change only when a batch adds
+    members, so each published version is read once, cached, and counted;
+    its row count then decides broadcasting without another job.  The
+    cache is keyed by the list of published batches and dropped when a new
+    batch appears."""
+    signature: tuple
+    rows: DataFrame
+    n_rows: int
+    max_key: int
+    keys: DataFrame
+    maps: dict = field(default_factory=dict)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, before_publish=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.before_publish = before_publish
+        self._dims: dict[str, _DimensionState] = {}
 
     # -- tables ------------------------------------------------------------
     def table(self, name: str) -> Table:
@@ -91,23 +110,75 @@ class Warehouse:
         raise KeyError(name)
 
     def read(self, name: str) -> DataFrame:
+        if name in self._dimension_names():
+            return self.dimension_state(name).rows
         return self.table(name).read()
 
+    @staticmethod
+    def _dimension_names():
+        return {spec.name for spec in sv.DIMENSIONS}
+
+    def dimension_state(self, name: str) -> _DimensionState:
+        table = self.table(name)
+        signature = tuple(table.batches())
+        state = self._dims.get(name)
+        if state is not None and state.signature == signature:
+            return state
+        if state is not None:
+            state.rows.unpersist()
+            state.keys.unpersist()
+            for m in state.maps.values():
+                m.unpersist()
+        spec = next(s for s in sv.DIMENSIONS if s.name == name)
+        rows = table.read().cache()
+        n_rows, max_key = stored_extent(rows, spec)
+        keys = natural_keys(rows, spec).cache()
+        state = _DimensionState(signature, rows, n_rows, max_key, keys)
+        self._dims[name] = state
+        return state
+
+    def _small(self, n_rows: int, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if n_rows <= broadcast_limit(self.spark) else df
+
+    def lookup(self, spec, names: list[str]) -> DataFrame:
+        """The natural key -> smallest surrogate key map of a dimension, cached."""
+        state = self.dimension_state(spec.name)
+        key = tuple(names)
+        if key not in state.maps:
+            state.maps[key] = lookup_map(state.rows, spec, names).cache()
+        return self._small(state.n_rows, state.maps[key])
+
     # -- staging -----------------------------------------------------------
-    def stage_survey(self, lines: DataFrame) -> DataFrame:
-        """Replace the survey staging table with ``lines`` (text columns)."""
-        return self._stage("stg_survey", lines, sv.STAGED_SURVEY_SCHEMA)
+    def stage_survey(self, lines: DataFrame, check: bool = False) -> DataFrame:
+        """Replace the survey staging table with ``lines`` (text columns).
+
+        With ``check`` the load's format rules are counted while the lines
+        are written (no second pass) and a breach fails the load."""
+        return self._stage("stg_survey", lines, sv.STAGED_SURVEY_SCHEMA, check)
 
     def stage_catalogue(self, lines: DataFrame) -> DataFrame:
         return self._stage("stg_catalogue", lines, sv.STAGED_CATALOGUE_SCHEMA)
 
-    def _stage(self, name, lines, schema):
+    def _stage(self, name, lines, schema, check=False):
         cols = []
         for f in schema.fields:
             c = F.col(f.name).cast(f.dataType)
             cols.append((cl.blank_to_null(c) if f.dataType.typeName() == "string" else c).alias(f.name))
+        rows = lines.select(*cols)
+        obs = None
+        if check:
+            from shelfstar.plans.quality import survey_rule_checks
+            checks = [(lab, cond) for lab, cond in survey_rule_checks() if lab[1] != "price"]
+            obs = Observation(f"rules_{name}")
+            rows = rows.observe(obs, *[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
         table = self.table(name)
-        table.replace(lines.select(*cols))
+        table.replace(rows)
+        if obs is not None:
+            counts = obs.get
+            bad = [(lab, counts[f"c{i}"]) for i, (lab, _) in enumerate(checks) if counts[f"c{i}"]]
+            if bad:
+                detail = ", ".join(f"{c} {r}: {n}" for (c, r), n in bad)
+                raise StagedDataError(f"staged survey lines break the load rules ({detail})")
         return table.read()
 
     # -- checks ------------------------------------------------------------
@@ -124,16 +195,22 @@ class Warehouse:
     def load_dimensions(self, staged: DataFrame, catalogue: DataFrame, label: str = "load",
                         calendar: tuple[dt.date, dt.date] = (sv.CALENDAR_START, sv.CALENDAR_END)
                         ) -> dict[str, DimensionLoad]:
+        members = sv.survey_dimension_members(staged)
         sources = [
             (sv.DIM_DATE, sv.calendar_members(self.spark, *calendar)),
-            (sv.DIM_NEIGHBOURHOOD, sv.neighbourhood_members(staged)),
-            (sv.DIM_PACKAGING, sv.packaging_members(staged)),
-            (sv.DIM_STORE, sv.store_members(staged)),
+            (sv.DIM_NEIGHBOURHOOD, members["d_bairro"]),
+            (sv.DIM_PACKAGING, members["d_embalagem"]),
+            (sv.DIM_STORE, members["d_estabelecimento"]),
             (sv.DIM_PRODUCT, sv.product_members(catalogue)),
-            (sv.DIM_UNIT, sv.unit_members(staged)),
+            (sv.DIM_UNIT, members["d_unidade_medida"]),
         ]
-        return {spec.name: load_dimension(self.spark, self.table(spec.name), spec, members, label)
-                for spec, members in sources}
+        pending = []
+        for spec, candidates in sources:
+            state = self.dimension_state(spec.name)
+            fresh = new_members(candidates.select(*spec.attributes), self._small(state.n_rows, state.keys), spec)
+            pending.append(PendingMembers(spec, self.table(spec.name), state.n_rows == 0, fresh, state.max_key))
+        counts = count_new_members(pending)
+        return {p.spec.name: write_members(self.spark, p, counts[p.spec.name], label) for p in pending}
 
     # -- facts -------------------------------------------------------------
     def high_watermark(self) -> dt.date:
@@ -154,16 +231,13 @@ class Warehouse:
 
         Every lookup is a left join to a one-row-per-natural-key map, so no
         observation is lost or duplicated; misses take the unknown member."""
-        dims = {spec.name: self.read(spec.name) for spec in sv.DIMENSIONS}
         facts = typed.select("dt_pesquisa", "vl_preco_pesquisado", "cd_produto", "cd_bairro",
                              "cd_rede", "cd_filial", "cd_embalagem", "cd_unidade_medida")
-        date_map = dims["d_data"].select(F.col("dt_referencia").alias("dt_pesquisa"), "sk_data") \
-            .groupBy("dt_pesquisa").agg(F.min("sk_data").alias("sk_data"))
-        facts = lookup_key(facts, date_map, ["dt_pesquisa"], "sk_data", UNKNOWN_KEY)
-        for spec, names in [(sv.DIM_PRODUCT, ["cd_produto"]), (sv.DIM_NEIGHBOURHOOD, ["cd_bairro"]),
-                            (sv.DIM_STORE, ["cd_rede", "cd_filial"]),
-                            (sv.DIM_UNIT, ["cd_unidade_medida"]), (sv.DIM_PACKAGING, ["cd_embalagem"])]:
-            facts = lookup_key(facts, lookup_map(dims[spec.name], spec, names), names, spec.key, UNKNOWN_KEY)
+        lookups = [(sv.DIM_DATE, ["dt_pesquisa"]), (sv.DIM_PRODUCT, ["cd_produto"]),
+                   (sv.DIM_NEIGHBOURHOOD, ["cd_bairro"]), (sv.DIM_STORE, ["cd_rede", "cd_filial"]),
+                   (sv.DIM_UNIT, ["cd_unidade_medida"]), (sv.DIM_PACKAGING, ["cd_embalagem"])]
+        for spec, names in lookups:
+            facts = lookup_key(facts, self.lookup(spec, names), names, spec.key, UNKNOWN_KEY, checked=True)
         return facts
 
     def load_facts(self, staged: DataFrame, label: str = "load",
@@ -199,16 +273,16 @@ class Warehouse:
                 load_ts: dt.datetime | None = None,
                 calendar: tuple[dt.date, dt.date] = (sv.CALENDAR_START, sv.CALENDAR_END)) -> RefreshResult:
         """Stage both files, load the six dimensions, then the fact."""
-        staged = self.stage_survey(survey_lines)
+        staged = self.stage_survey(survey_lines, check=True)
         catalogue = self.stage_catalogue(catalogue_lines)
-        self.check_staged_survey(staged)
         result = RefreshResult()
         result.dimensions = self.load_dimensions(staged, catalogue, label, calendar)
         result.facts = self.load_facts(staged, label, load_ts)
         return result
 
     def table_counts(self) -> DataFrame:
-        rows = [(name, self.read(name).count()) for name in WAREHOUSE_TABLES]
+        rows = [(name, self.dimension_state(name).n_rows if name in self._dimension_names()
+                 else self.read(name).count()) for name in WAREHOUSE_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     # -- star --------------------------------------------------------------
@@ -219,7 +293,8 @@ class Warehouse:
         Dimensions are broadcast after a size check; the fact is not shuffled."""
         out = self.read("f_pesquisa")
         for spec in STAR_DIMENSIONS:
-            out = out.join(sized_broadcast(self.read(spec.name)), spec.key, "inner")
+            state = self.dimension_state(spec.name)
+            out = out.join(self._small(state.n_rows, state.rows), spec.key, "inner")
         return out.select(*star_columns())
 
     def materialize_star(self) -> DataFrame:
