@@ -12,6 +12,18 @@ from __future__ import annotations
 from importlib import resources
 
 PREFIX = "warehouse_star"
+REPLAY = "replay_tables"
+# Jobs stated over the batch-by-batch load, with each line's batch label.
+WEEKLY_BATCH = r"regexp_extract(src_file, '_([0-9]{8})\.csv$', 1)"
+HALF_YEAR_BATCH = r"CASE WHEN regexp_extract(src_file, '_([0-9]{8})\.csv$', 1) < '20190701' THEN '1' ELSE '2' END"
+REPLAY_JOBS = {
+    "replay_deliveries_incremental": WEEKLY_BATCH,
+    "incremental_neighbourhood_dimension": WEEKLY_BATCH,
+    "incremental_store_dimension": WEEKLY_BATCH,
+    "resume_interrupted_load": WEEKLY_BATCH,
+    "stream_survey_deliveries": WEEKLY_BATCH,
+    "two_batch_fact_load": HALF_YEAR_BATCH,
+}
 
 
 def _read(name: str) -> str:
@@ -20,14 +32,20 @@ def _read(name: str) -> str:
 
 def job_names() -> list[str]:
     folder = resources.files("shelfstar.jobs").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name[:-4] != PREFIX)
+    return sorted(p.name[:-4] for p in folder.iterdir()
+                  if p.name.endswith(".sql") and p.name[:-4] not in (PREFIX, REPLAY))
 
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one job."""
-    prefix = "\n".join(line for line in _read(PREFIX).splitlines() if not line.startswith("--"))
-    body = _read(name)
-    return f"{prefix}\n{body}" if body.lstrip().startswith(",") else f"{prefix}\n{body}"
+    prefix = _strip_comments(_read(PREFIX))
+    if name in REPLAY_JOBS:
+        prefix += "\n" + _strip_comments(_read(REPLAY)).replace("{batch_label}", REPLAY_JOBS[name])
+    return f"{prefix}\n{_read(name)}"
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
 def all_reference_sql() -> dict[str, str]:
