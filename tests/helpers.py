@@ -7,9 +7,13 @@ import pandas as pd
 
 
 def duckdb_frame(sql: str, source_dir: str) -> pd.DataFrame:
+    import os
     con = duckdb.connect()
     for name in ["survey_raw", "survey_export", "catalogue_raw"]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+        path = f"{source_dir}/{name}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     return con.execute(sql).df()
 
 
