@@ -277,17 +277,20 @@ def chain_price_spread_by_product(star: DataFrame) -> DataFrame:
 
 
 def column_profile(star: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Rows, NULLs (exact) and distinct values (estimated) per column, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(star.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
-    wide = star.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col("n_rows").cast("long").alias("n_rows"),
-                     F.col(f"n{i}").cast("long").alias("n_null"),
-                     F.col(f"d{i}").cast("long").alias("approx_distinct"))
-            for i, c in enumerate(star.columns)]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Rows, NULLs (exact) and distinct values (estimated) per column, in one pass.
+
+    Each row is unpivoted into (column, 64-bit hash of the value) pairs and
+    one HyperLogLog++ sketch is kept per column name: a keyed partial
+    aggregate whose shuffle is one small sketch per column and task."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("value_hash"))
+        for c in star.columns]))
+    cells = star.select(pairs.alias("p")).select("p.column_name", "p.value_hash")
+    return cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("value_hash").isNull()).alias("n_null"),
+        F.approx_count_distinct("value_hash", rsd).alias("approx_distinct"))
 
 
 def report_bundle(star: DataFrame, categories: Sequence[str] | None = None,

@@ -200,13 +200,18 @@ def survey_dimension_members(staged: DataFrame) -> dict[str, DataFrame]:
     grouped = projected.groupingSets([names[dim] for dim in groups], *all_cols) \
         .agg(F.grouping_id().alias("_gid"))
     n = len(all_cols)
-    out = {}
+    out = {"_aggregate": grouped}
     for dim in groups:
         gid = sum(1 << (n - 1 - i) for i, c in enumerate(all_cols) if c not in names[dim])
         out[dim] = grouped.where(F.col("_gid") == gid).select(*names[dim])
     return out
 
 
+def survey_member_aggregate(members: dict[str, DataFrame]) -> DataFrame:
+    """The one grouping-sets aggregate behind :func:`survey_dimension_members`."""
+    return members["_aggregate"]
+
+
 def _dimension_schema(name: str) -> StructType:
     return {"d_bairro": D_BAIRRO, "d_embalagem": D_EMBALAGEM, "d_unidade_medida": D_UNIDADE_MEDIDA,
             "d_estabelecimento": D_ESTABELECIMENTO}[name]

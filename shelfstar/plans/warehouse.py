@@ -165,6 +165,12 @@ class Warehouse:
             c = F.col(f.name).cast(f.dataType)
             cols.append((cl.blank_to_null(c) if f.dataType.typeName() == "string" else c).alias(f.name))
         rows = lines.select(*cols)
+        # Staged tables are read several times per load.  An input split into
+        # fewer parts than the session can run at once (a few large row
+        # groups) is spread out once here; large inputs keep their layout.
+        parallelism = self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < parallelism:
+            rows = rows.repartition(parallelism)
         obs = None
         if check:
             from shelfstar.plans.quality import survey_rule_checks
@@ -196,6 +202,11 @@ class Warehouse:
                         calendar: tuple[dt.date, dt.date] = (sv.CALENDAR_START, sv.CALENDAR_END)
                         ) -> dict[str, DimensionLoad]:
         members = sv.survey_dimension_members(staged)
+        # The candidate members are small (distinct members of one load) and
+        # are read several times (count, range sampling, numbering), so the
+        # one aggregate behind them is cached for the load and then released.
+        candidates = sv.survey_member_aggregate(members).cache()
+        candidates.count()
         sources = [
             (sv.DIM_DATE, sv.calendar_members(self.spark, *calendar)),
             (sv.DIM_NEIGHBOURHOOD, members["d_bairro"]),
@@ -209,8 +220,11 @@ class Warehouse:
             state = self.dimension_state(spec.name)
             fresh = new_members(candidates.select(*spec.attributes), self._small(state.n_rows, state.keys), spec)
             pending.append(PendingMembers(spec, self.table(spec.name), state.n_rows == 0, fresh, state.max_key))
-        counts = count_new_members(pending)
-        return {p.spec.name: write_members(self.spark, p, counts[p.spec.name], label) for p in pending}
+        try:
+            counts = count_new_members(pending)
+            return {p.spec.name: write_members(self.spark, p, counts[p.spec.name], label) for p in pending}
+        finally:
+            candidates.unpersist()
 
     # -- facts -------------------------------------------------------------
     def high_watermark(self) -> dt.date:
