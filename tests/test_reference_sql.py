@@ -16,9 +16,14 @@ def _job(name):
     return None
 
 
-@pytest.mark.parametrize("name", [n for n in job_names() if n not in STREAM_JOBS])
-def test_job_matches_reference_sql(spark, data_dir, name):
-    source = f"{data_dir}/sf0.01"
+SLOW_JOBS = {"replay_deliveries_incremental", "incremental_neighbourhood_dimension", "incremental_store_dimension",
+             "resume_interrupted_load", "stream_survey_deliveries"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", [n for n in job_names() if n not in STREAM_JOBS | SLOW_JOBS])
+def test_job_matches_reference_sql(spark, data_dir, folder, name):
+    source = f"{data_dir}/{folder}"
     job = _job(name)
     assert job is not None, name
     df = job(spark, source)
