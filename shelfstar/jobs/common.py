@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.plans.warehouse import Warehouse
+from shelfstar.sources.storage import spread_input
 from shelfstar.workspace import CACHE, ensure_checkpoint_dir, new_run_dir
 
 SURVEY = "survey_raw"
@@ -21,7 +22,8 @@ CATALOGUE = "catalogue_raw"
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    """One raw table, spread over the session's cores if it is coarsely split."""
+    return spread_input(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
 
 
 def fresh_warehouse(spark: SparkSession, kind: str = "warehouse", **kwargs) -> Warehouse:

@@ -118,13 +118,12 @@ def stored_extent(stored: DataFrame, spec: DimensionSpec) -> tuple[int, int]:
 
 
 def count_new_members(pending: Sequence[PendingMembers]) -> dict[str, int]:
-    """Number of new members per dimension, all counted in one Spark job."""
-    parts = [p.fresh.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(p.spec.name).alias("t"), "n")
-             for p in pending]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return {row["t"]: int(row["n"]) for row in union.collect()}
+    """Number of new members per dimension (one small job each).
+
+    Each count reads a cached, distinct candidate set against a broadcast
+    key set; counted one by one they run faster than as one union, whose
+    single-partition aggregates serialise badly."""
+    return {p.spec.name: p.fresh.count() for p in pending}
 
 
 def write_members(spark: SparkSession, p: PendingMembers, n_new: int, label: str) -> DimensionLoad:
@@ -136,7 +135,7 @@ def write_members(spark: SparkSession, p: PendingMembers, n_new: int, label: str
     start = 1 if p.first else p.max_key + 1
     rows = None
     if n_new:
-        rows = number_rows(p.fresh, p.spec.order(p.fresh), p.spec.key, start=start) \
+        rows = number_rows(p.fresh, p.spec.order(p.fresh), p.spec.key, start=start, known_rows=n_new) \
             .select(p.spec.key, *p.spec.attributes)
     if p.first:
         sentinels = sentinel_rows(spark, p.spec)

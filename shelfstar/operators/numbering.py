@@ -28,12 +28,24 @@ def _target_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+# Row count up to which a proven-small frame is numbered in one ordered task.
+SMALL_ROWS = 1_000_000
+
+
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str,
-                start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                start: int | Column = 1, partitions: int | None = None,
+                known_rows: int | None = None) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order`` (NULLs first).
 
-    ``start`` may be a literal or a one-row scalar column expression such as
-    a scalar subquery result; it is added to every row."""
+    ``start`` may be a literal or a one-row scalar column expression; it is
+    added to every row.  When the caller has counted the rows
+    (``known_rows``) and they are few, one ordered task numbers them
+    directly; otherwise the range-partitioned method below is used."""
+    if known_rows is not None and known_rows <= SMALL_ROWS:
+        order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+        start_col = start if isinstance(start, Column) else F.lit(int(start))
+        position = F.row_number().over(Window.orderBy(*order_cols))
+        return df.select((start_col - 1 + position).cast("long").alias(name), *df.columns)
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]

@@ -25,7 +25,7 @@ from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMe
                                            lookup_map, natural_keys, new_members, stored_extent, write_members)
 from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
-from shelfstar.sources.storage import Table
+from shelfstar.sources.storage import Table, spread_input
 
 STAR_DIMENSIONS = [sv.DIM_DATE, sv.DIM_NEIGHBOURHOOD, sv.DIM_PACKAGING, sv.DIM_STORE,
                    sv.DIM_PRODUCT, sv.DIM_UNIT]
@@ -165,12 +165,9 @@ class Warehouse:
             c = F.col(f.name).cast(f.dataType)
             cols.append((cl.blank_to_null(c) if f.dataType.typeName() == "string" else c).alias(f.name))
         rows = lines.select(*cols)
-        # Staged tables are read several times per load.  An input split into
-        # fewer parts than the session can run at once (a few large row
-        # groups) is spread out once here; large inputs keep their layout.
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < parallelism:
-            rows = rows.repartition(parallelism)
+        # Staged tables are read several times per load, so a coarsely
+        # split input is spread out once here.
+        rows = spread_input(rows)
         obs = None
         if check:
             from shelfstar.plans.quality import survey_rule_checks

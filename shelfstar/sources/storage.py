@@ -81,6 +81,19 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a frame read in fewer parts than the session can run at once.
+
+    A source of a few large files or row groups is read by only a few
+    tasks; a round-robin repartition once at the start lets every later
+    step use the whole cluster.  Inputs already split finer are untouched,
+    so at scale this adds no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 class Table:
     """One warehouse table under ``root``."""
 
