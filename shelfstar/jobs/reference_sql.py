@@ -13,6 +13,9 @@ from importlib import resources
 
 PREFIX = "warehouse_star"
 REPLAY = "replay_tables"
+PERIOD = "period_cut"
+# Jobs whose survey lines are the July 2019 cut of the raw export.
+PERIOD_JOBS = {"extract_period", "refresh_from_export_period"}
 # Jobs stated over the batch-by-batch load, with each line's batch label.
 WEEKLY_BATCH = r"regexp_extract(src_file, '_([0-9]{8})\.csv$', 1)"
 HALF_YEAR_BATCH = r"CASE WHEN regexp_extract(src_file, '_([0-9]{8})\.csv$', 1) < '20190701' THEN '1' ELSE '2' END"
@@ -33,12 +36,16 @@ def _read(name: str) -> str:
 def job_names() -> list[str]:
     folder = resources.files("shelfstar.jobs").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir()
-                  if p.name.endswith(".sql") and p.name[:-4] not in (PREFIX, REPLAY))
+                  if p.name.endswith(".sql") and p.name[:-4] not in (PREFIX, REPLAY, PERIOD))
 
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one job."""
     prefix = _strip_comments(_read(PREFIX))
+    if name in PERIOD_JOBS:
+        cut = _strip_comments(_read(PERIOD))
+        prefix = prefix.replace("WITH typed AS (", f"WITH period_cut AS (\n{cut}\n),\ntyped AS (", 1) \
+            .replace("FROM survey_raw", "FROM period_cut")
     if name in REPLAY_JOBS:
         prefix += "\n" + _strip_comments(_read(REPLAY)).replace("{batch_label}", REPLAY_JOBS[name])
     return f"{prefix}\n{_read(name)}"
