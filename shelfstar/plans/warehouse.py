@@ -309,7 +309,12 @@ class Warehouse:
         return out.select(*star_columns())
 
     def materialize_star(self) -> DataFrame:
-        """Store the star as a new snapshot that replaces the previous one."""
+        """Store the star as a new snapshot that replaces the previous one.
+
+        Rows are sorted by category and product inside each written file (a
+        local sort, no shuffle), so the Parquet statistics of each row group
+        cover few categories and products and filtered reports skip most of
+        the snapshot."""
         table = self.table("star")
-        table.replace(self.star())
+        table.replace(self.star().sortWithinPartitions("ds_categoria", "ds_produto"))
         return table.read()
