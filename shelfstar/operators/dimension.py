@@ -19,6 +19,7 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,12 +119,24 @@ def stored_extent(stored: DataFrame, spec: DimensionSpec) -> tuple[int, int]:
 
 
 def count_new_members(pending: Sequence[PendingMembers]) -> dict[str, int]:
-    """Number of new members per dimension (one small job each).
+    """Number of new members per dimension.
 
-    Each count reads a cached, distinct candidate set against a broadcast
-    key set; counted one by one they run faster than as one union, whose
-    single-partition aggregates serialise badly."""
-    return {p.spec.name: p.fresh.count() for p in pending}
+    The counts are independent small jobs, submitted together so Spark runs
+    them side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        counts = list(pool.map(lambda p: p.fresh.count(), pending))
+    return {p.spec.name: n for p, n in zip(pending, counts)}
+
+
+def write_all_members(spark: SparkSession, pending: Sequence[PendingMembers], counts: dict[str, int],
+                      label: str) -> dict[str, DimensionLoad]:
+    """Number and publish the new members of several dimensions side by side.
+
+    Each dimension is its own table and its own atomic publish; the call
+    returns only when all of them are published."""
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        loads = list(pool.map(lambda p: write_members(spark, p, counts[p.spec.name], label), pending))
+    return {load.table: load for load in loads}
 
 
 def write_members(spark: SparkSession, p: PendingMembers, n_new: int, label: str) -> DimensionLoad:

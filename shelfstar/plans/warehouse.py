@@ -15,6 +15,7 @@ exists, its largest key, and the latest loaded survey date.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions import cleanse as cl
 from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMembers, count_new_members,
-                                           lookup_map, natural_keys, new_members, stored_extent, write_members)
+                                           lookup_map, natural_keys, new_members, stored_extent, write_all_members)
 from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
 from shelfstar.sources.storage import Table, spread_input
@@ -137,6 +138,11 @@ class Warehouse:
         self._dims[name] = state
         return state
 
+    def refresh_dimension_states(self, names) -> None:
+        """Bring several dimensions' cached states up to date side by side."""
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(self.dimension_state, names))
+
     def _small(self, n_rows: int, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if n_rows <= broadcast_limit(self.spark) else df
 
@@ -212,6 +218,7 @@ class Warehouse:
             (sv.DIM_PRODUCT, sv.product_members(catalogue)),
             (sv.DIM_UNIT, members["d_unidade_medida"]),
         ]
+        self.refresh_dimension_states([spec.name for spec, _ in sources])
         pending = []
         for spec, candidates in sources:
             state = self.dimension_state(spec.name)
@@ -219,7 +226,7 @@ class Warehouse:
             pending.append(PendingMembers(spec, self.table(spec.name), state.n_rows == 0, fresh, state.max_key))
         try:
             counts = count_new_members(pending)
-            return {p.spec.name: write_members(self.spark, p, counts[p.spec.name], label) for p in pending}
+            return write_all_members(self.spark, pending, counts, label)
         finally:
             candidates.unpersist()
 
@@ -242,6 +249,7 @@ class Warehouse:
 
         Every lookup is a left join to a one-row-per-natural-key map, so no
         observation is lost or duplicated; misses take the unknown member."""
+        self.refresh_dimension_states([spec.name for spec in sv.DIMENSIONS])
         facts = typed.select("dt_pesquisa", "vl_preco_pesquisado", "cd_produto", "cd_bairro",
                              "cd_rede", "cd_filial", "cd_embalagem", "cd_unidade_medida")
         lookups = [(sv.DIM_DATE, ["dt_pesquisa"]), (sv.DIM_PRODUCT, ["cd_produto"]),
