@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions import calendar as cal
 from shelfstar.functions import cleanse as cl
+from shelfstar.operators.lookup import sized_broadcast
 from shelfstar.plans import survey as sv
 
 # Drafted maximum text lengths, per table and column, in characters.
@@ -96,7 +97,7 @@ def unknown_product_codes(staged: DataFrame, catalogue: DataFrame) -> DataFrame:
                           cl.integer_code("CODIGO_ESTABELECIMENTO").alias("chain"),
                           cl.integer_code("CODIGO_ESTABELECIMENTO_FILIAL").alias("branch"))
     known = catalogue.select(cl.integer_code("CODIGO_PRODUTO", "CODIGO_PRODUTO").alias("cd_produto")).distinct()
-    unknown = typed.join(known, "cd_produto", "left_anti")
+    unknown = typed.join(sized_broadcast(known), "cd_produto", "left_anti")
     return unknown.groupBy("cd_produto").agg(
         F.count(F.lit(1)).alias("n_obs"), F.min("d").alias("first_date"), F.max("d").alias("last_date"),
         F.count_distinct("chain", "branch").alias("n_stores"))
@@ -179,7 +180,6 @@ def dimension_key_conflicts(dims: dict[str, DataFrame]) -> DataFrame:
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Count violations of the drafted key, not-null, length and foreign-key rules."""
-    from shelfstar.operators.lookup import sized_broadcast
     labels: list[tuple[str, str, str]] = []
     frames = []
     for spec in sv.DIMENSIONS:

@@ -60,12 +60,12 @@ def test_variety_merges_branches_of_one_company(spark):
 
 def test_price_extreme_mode_and_order(spark):
     star = spark.createDataFrame(
-        [("A", "R1", Decimal("3.00")), ("A", "R1", Decimal("5.00")), ("A", "R2", None), ("B", "R1", Decimal("1.00"))],
+        [("A", "REDE 1", Decimal("3.00")), ("A", "REDE 1", Decimal("5.00")), ("A", "REDE 2", None), ("B", "REDE 1", Decimal("1.00"))],
         "ds_produto string, ds_rede string, vl_preco_pesquisado decimal(12,2)")
     high = [(r[0], r[1], r[2], r[3]) for r in rp.price_extreme_by_chain(star, 1).orderBy("position").collect()]
-    assert high == [("B", "R1", Decimal("1.00"), 1), ("A", "R1", Decimal("5.00"), 2), ("A", "R2", None, 3)]
+    assert high == [("B", "REDE 1", Decimal("1.00"), 1), ("A", "REDE 1", Decimal("5.00"), 2), ("A", "REDE 2", None, 3)]
     low = {(r[0], r[1]): r[2] for r in rp.price_extreme_by_chain(star, 2).collect()}
-    assert low[("A", "R1")] == Decimal("3.00")
+    assert low[("A", "REDE 1")] == Decimal("3.00")
     try:
         rp.price_extreme_by_chain(star, 3)
         raise AssertionError("mode 3 accepted")
