@@ -207,6 +207,11 @@ def incremental_store_dimension(spark: SparkSession, source_dir: str) -> DataFra
     return _replayed(spark, source_dir)[0].read("d_estabelecimento")
 
 
+def dimension_growth_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members each weekly batch added to each dimension during the replay."""
+    return _replayed(spark, source_dir)[0].dimension_growth()
+
+
 def two_batch_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts the second half-year adds onto a warehouse holding the first."""
     lines = read_source(spark, source_dir, SURVEY)

@@ -24,7 +24,6 @@ REPLAY_JOBS = {
     "incremental_neighbourhood_dimension": WEEKLY_BATCH,
     "incremental_store_dimension": WEEKLY_BATCH,
     "resume_interrupted_load": WEEKLY_BATCH,
-    "stream_survey_deliveries": WEEKLY_BATCH,
     "two_batch_fact_load": HALF_YEAR_BATCH,
 }
 

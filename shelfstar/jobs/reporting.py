@@ -168,6 +168,11 @@ def chain_price_spread_by_product(spark: SparkSession, source_dir: str) -> DataF
     return rp.chain_price_spread_by_product(star(spark, source_dir))
 
 
+def price_index_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-mix-adjusted price index of each neighbourhood (1.0 = overall level)."""
+    return rp.price_index_by_neighbourhood(star(spark, source_dir))
+
+
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, NULLs and estimated distinct values per star column."""
     return rp.column_profile(star(spark, source_dir))

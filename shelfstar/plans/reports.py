@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.cleanse import label_when_priced
 from shelfstar.operators import analysis as an
+from shelfstar.operators.lookup import sized_broadcast
 
 PRICE = "vl_preco_pesquisado"
 DEFAULT_CATEGORY = "HORTIFRUTIGRANJEIROS"  # fresh produce
@@ -117,6 +118,25 @@ def rank_neighbourhoods_by_avg_price(star: DataFrame) -> DataFrame:
     return an.rank_by(means, ["avg_price", "cd_bairro", "ds_bairro"])
 
 
+def price_index_by_neighbourhood(star: DataFrame) -> DataFrame:
+    """Product-mix-adjusted price level of each neighbourhood.
+
+    Every priced observation is divided by the mean price of its product
+    over the whole star; a neighbourhood's index is the mean of those
+    ratios, so 1.0 is the overall level and 1.1 means 10% dearer for the
+    same products.  Unlike a plain mean price it does not favour places
+    where cheap products happen to be surveyed more often.  Product means
+    are one row per product, joined back with a size-checked broadcast."""
+    priced = star.where(F.col(PRICE).isNotNull())
+    product_means = priced.groupBy("cd_produto").agg(an.mean_price().alias("product_avg"))
+    ratios = priced.join(sized_broadcast(product_means), "cd_produto") \
+        .select("cd_bairro", "ds_bairro", "cd_produto",
+                (F.col(PRICE).cast("double") / F.col("product_avg")).alias("ratio"))
+    return ratios.groupBy("cd_bairro", "ds_bairro").agg(
+        F.avg("ratio").alias("price_index"), F.count(F.lit(1)).alias("n_priced"),
+        F.count_distinct("cd_produto").alias("n_products"))
+
+
 def search_products_by_name(star: DataFrame, products: DataFrame, pattern: str = "arroz") -> DataFrame:
     """Catalogued products whose description contains ``pattern`` (any case)."""
     members = products.where((F.col("sk_produto") > 0) & an.contains_text("ds_produto", pattern)) \

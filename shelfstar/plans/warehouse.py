@@ -299,6 +299,30 @@ class Warehouse:
         result.facts = self.load_facts(staged, label, load_ts)
         return result
 
+    def dimension_growth(self) -> DataFrame:
+        """Members each published batch added to each dimension.
+
+        The batch label is read from the batch folder names, so the result
+        comes from the stored tables alone; sentinels are not counted."""
+        parts = []
+        for spec in sv.DIMENSIONS:
+            table = self.table(spec.name)
+            if not table.batches():
+                continue
+            rows = table.read_partitions("true", with_batch=True)
+            parts.append(rows.where(F.col(spec.key) > 0).groupBy("batch").agg(
+                F.count(F.lit(1)).alias("n_members"), F.min(spec.key).alias("first_key"),
+                F.max(spec.key).alias("last_key")).select(
+                F.regexp_extract("batch", r"^[0-9]+-(.*)$", 1).alias("batch_label"),
+                F.lit(spec.name).alias("dimension"), "n_members", "first_key", "last_key"))
+        if not parts:
+            return self.spark.createDataFrame(
+                [], "batch_label string, dimension string, n_members bigint, first_key bigint, last_key bigint")
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def table_counts(self) -> DataFrame:
         rows = [(name, self.dimension_state(name).n_rows if name in self._dimension_names()
                  else self.read(name).count()) for name in WAREHOUSE_TABLES]

@@ -159,12 +159,13 @@ class Table:
             return self.spark.read.schema(read_schema).option("basePath", path).parquet(path).select(*cols)
         return self._empty()
 
-    def read_partitions(self, where: str) -> DataFrame:
+    def read_partitions(self, where: str, with_batch: bool = False) -> DataFrame:
         """Rows of the partitions matching a predicate on partition columns.
 
         The predicate only names partition columns, so Spark prunes whole
-        folders before reading a single file."""
-        cols = [f.name for f in self.schema.fields]
+        folders before reading a single file.  ``with_batch`` keeps the batch
+        folder name as a ``batch`` column."""
+        cols = [f.name for f in self.schema.fields] + (["batch"] if with_batch else [])
         batches = self.batches()
         if not batches:
             return self._empty()

@@ -17,6 +17,18 @@ from pyspark.sql.types import DecimalType, LongType, DateType, StructField, Stru
 from shelfstar.plans.survey import typed_observations
 from shelfstar.sources.storage import Table
 
+# DuckDB statement of the drained result: per (product, day) over every
+# survey line (repeats included), the rows, the priced rows and their mean.
+DAILY_PRICES_SQL = """
+SELECT regexp_replace(CODIGO_PRODUTO, '\\.0$', '')::BIGINT AS cd_produto,
+       strptime(DATA_PESQUISA, '%d/%m/%Y')::DATE AS dt_pesquisa,
+       count(*)::BIGINT AS n_obs,
+       count(PRECO_PESQUISADO)::BIGINT AS n_priced,
+       sum(replace(PRECO_PESQUISADO, ',', '.')::DECIMAL(12,2))::DOUBLE / count(PRECO_PESQUISADO) AS avg_price
+FROM survey_raw
+GROUP BY 1, 2
+"""
+
 UPDATES_SCHEMA = StructType([
     StructField("cd_produto", LongType()), StructField("dt_pesquisa", DateType()),
     StructField("n_obs", LongType()), StructField("n_priced", LongType()),

@@ -72,6 +72,11 @@ def test_replay_matches_set_based_statement(spark, source, tmp_path):
                      "stores")
     assert_same_rows(spark_rows(wh.read("f_pesquisa").select(*FACT_COLS)),
                      expected("resume_interrupted_load", source), "facts")
+    growth = {(r["batch_label"], r["dimension"]): r["n_members"] for r in wh.dimension_growth().collect()}
+    for log in logs:
+        label = log.batch_date.strftime("%Y%m%d")
+        assert growth.get((label, "d_bairro"), 0) == log.new_neighbourhoods
+        assert growth.get((label, "d_estabelecimento"), 0) == log.new_stores
     # A second pass over the same deliveries changes nothing.
     before = spark_rows(wh.read("f_pesquisa"))
     assert inc.replay_deliveries(wh, lines, cat, resume=False)[0].loaded_rows == 0
@@ -116,7 +121,8 @@ def test_stream_of_deliveries_resumes_from_its_progress(spark, source, tmp_path)
     land(spark, source, landing, ["20190715"])
     deliveries.run_delivery_stream(spark, landing, STAGED_SURVEY_SCHEMA, wh, cat, str(tmp_path / "ckpt"))
     final = wh.read("f_pesquisa").select(*FACT_COLS)
-    assert_same_rows(spark_rows(final), expected("stream_survey_deliveries", source), "stream")
+    # Drained week by week, the stream's final fact is that of a weekly replay.
+    assert_same_rows(spark_rows(final), expected("resume_interrupted_load", source), "stream")
 
 
 def test_running_daily_mean_equals_the_whole_table(spark, source, tmp_path):
@@ -129,7 +135,7 @@ def test_running_daily_mean_equals_the_whole_table(spark, source, tmp_path):
     stream = deliveries.delivery_stream(spark, landing, STAGED_SURVEY_SCHEMA)
     daily_prices.run_daily_price_stream(spark, stream, root, root + "/_ckpt")
     got = daily_prices.current_daily_prices(spark, root)
-    assert_same_rows(spark_rows(got), expected("stream_daily_avg_price_by_product", source), "daily")
+    assert_same_rows(spark_rows(got), rows_of(duckdb_frame(daily_prices.DAILY_PRICES_SQL, source)), "daily")
 
 
 def test_batch_labels_come_from_file_names(spark):

@@ -101,3 +101,27 @@ def test_approx_counts_are_close(spark):
     assert approx.keys() == exact.keys()
     for k in exact:
         assert abs(approx[k] - exact[k]) <= 0.15 * exact[k]
+
+
+def test_price_index_matches_a_brute_force_computation(spark):
+    import random
+
+    import pandas as pd
+    rnd = random.Random(7)
+    rows = []
+    for i in range(400):
+        product = rnd.choice([1, 2, 3, 4])
+        hood = rnd.choice([10, 20, 30])
+        price = None if i % 17 == 0 else Decimal(rnd.randint(100, 900) * product) / 100
+        rows.append((hood, f"B{hood}", product, price))
+    star = spark.createDataFrame(rows, "cd_bairro long, ds_bairro string, cd_produto long, "
+                                       "vl_preco_pesquisado decimal(12,2)")
+    got = {r["cd_bairro"]: (r["price_index"], r["n_priced"], r["n_products"])
+           for r in rp.price_index_by_neighbourhood(star).collect()}
+    frame = pd.DataFrame([r for r in rows if r[3] is not None], columns=["b", "n", "p", "price"])
+    frame["price"] = frame["price"].astype(float)
+    frame["ratio"] = frame["price"] / frame.groupby("p")["price"].transform("mean")
+    for hood, group in frame.groupby("b"):
+        index, n_priced, n_products = got[hood]
+        assert abs(index - group["ratio"].mean()) < 1e-12
+        assert (n_priced, n_products) == (len(group), group["p"].nunique())

@@ -6,7 +6,7 @@ from shelfstar.jobs import loading, reporting
 from shelfstar.jobs.reference_sql import job_names, reference_sql
 from tests.helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
-STREAM_JOBS = {"stream_daily_avg_price_by_product"}
+STREAM_JOBS: set[str] = set()
 
 
 def _job(name):
@@ -16,8 +16,9 @@ def _job(name):
     return None
 
 
+# Weekly replays take minutes; tests/test_incremental.py checks them on made-up deliveries.
 SLOW_JOBS = {"replay_deliveries_incremental", "incremental_neighbourhood_dimension", "incremental_store_dimension",
-             "resume_interrupted_load", "stream_survey_deliveries"}
+             "resume_interrupted_load"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
