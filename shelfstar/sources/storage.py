@@ -12,7 +12,8 @@ listing by its leading underscore) and then published with a single
 ``rename``.  A job killed mid-write therefore leaves no partly visible rows,
 and a restart can tell what was published by listing the table.  On HDFS and
 local disks the rename is atomic; object stores without an atomic rename
-need a table format with a transaction log instead.
+need a table format with a transaction log instead.  Each table has one
+writer at a time (batch numbers come from listing the published folders).
 """
 
 from __future__ import annotations
