@@ -1,0 +1 @@
+"""Column expressions for cleansing raw text and deriving calendar attributes."""

@@ -1,0 +1 @@
+"""The price-survey warehouse: schemas, loads, quality checks and reports."""

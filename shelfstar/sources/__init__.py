@@ -1,0 +1 @@
+"""Reading and writing delimited files, warehouse tables and databases."""

@@ -1,0 +1 @@
+"""Structured Streaming loads of arriving survey deliveries."""
