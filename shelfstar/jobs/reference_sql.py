@@ -24,6 +24,7 @@ REPLAY_JOBS = {
     "incremental_neighbourhood_dimension": WEEKLY_BATCH,
     "incremental_store_dimension": WEEKLY_BATCH,
     "resume_interrupted_load": WEEKLY_BATCH,
+    "dimension_growth_by_batch": WEEKLY_BATCH,
     "two_batch_fact_load": HALF_YEAR_BATCH,
 }
 

@@ -28,23 +28,23 @@
 ), r_embalagem AS (
     SELECT row_number() OVER (ORDER BY batch, cd_embalagem, ds_embalagem NULLS FIRST,
                               ds_embalagem_sigla NULLS FIRST)::BIGINT AS sk_embalagem,
-           cd_embalagem, ds_embalagem, ds_embalagem_sigla
+           cd_embalagem, ds_embalagem, ds_embalagem_sigla, batch
     FROM (SELECT DISTINCT b.batch, b.cd_embalagem, b.ds_embalagem, b.ds_embalagem_sigla
           FROM batched b
           JOIN (SELECT cd_embalagem, min(batch) AS fb FROM batched GROUP BY cd_embalagem) f
             ON f.cd_embalagem = b.cd_embalagem AND f.fb = b.batch) m
     UNION ALL
-    SELECT k, k, label, label FROM sentinels
+    SELECT k, k, label, label, NULL FROM sentinels
 ), r_unidade AS (
     SELECT row_number() OVER (ORDER BY batch, cd_unidade_medida, ds_unidade_medida NULLS FIRST,
                               ds_unidade_medida_sigla NULLS FIRST)::BIGINT AS sk_unidade_medida,
-           cd_unidade_medida, ds_unidade_medida, ds_unidade_medida_sigla
+           cd_unidade_medida, ds_unidade_medida, ds_unidade_medida_sigla, batch
     FROM (SELECT DISTINCT b.batch, b.cd_unidade_medida, b.ds_unidade_medida, b.ds_unidade_medida_sigla
           FROM batched b
           JOIN (SELECT cd_unidade_medida, min(batch) AS fb FROM batched GROUP BY cd_unidade_medida) f
             ON f.cd_unidade_medida = b.cd_unidade_medida AND f.fb = b.batch) m
     UNION ALL
-    SELECT k, k, label, label FROM sentinels
+    SELECT k, k, label, label, NULL FROM sentinels
 ), r_store_new AS (
     SELECT DISTINCT b.batch,
            CASE WHEN length(b.cd_rede::VARCHAR) >= 2 THEN b.cd_rede::VARCHAR ELSE lpad(b.cd_rede::VARCHAR, 2, '0') END
