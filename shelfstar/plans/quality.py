@@ -7,6 +7,8 @@ matter how many rules are counted.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,7 +181,10 @@ def dimension_key_conflicts(dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Count violations of the drafted key, not-null, length and foreign-key rules."""
+    """Count violations of the drafted key, not-null, length and foreign-key rules.
+
+    One row per check (70 in all), zero counts included.  The checks are
+    computed when this is called."""
     labels: list[tuple[str, str, str]] = []
     frames = []
     for spec in sv.DIMENSIONS:
@@ -214,10 +219,12 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     wide = flags.agg(*[expr.alias(f"c{i}") for i, (_, expr) in enumerate(fk_checks)])
     frames.append(unpivot_counts(wide, [lab for lab, _ in fk_checks],
                                  ["table_name", "rule", "column_name"], "violations"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    # Each piece is an independent scan returning a few counters; they run
+    # side by side and the 70 counters form the result.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        rows = [tuple(r) for part in pool.map(lambda f: f.collect(), frames) for r in part]
+    return fact.sparkSession.createDataFrame(
+        rows, "table_name string, rule string, column_name string, violations bigint")
 
 
 def survey_coverage_by_week_city(staged: DataFrame) -> DataFrame:
