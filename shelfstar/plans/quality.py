@@ -67,25 +67,23 @@ def distinct_lines(staged: DataFrame) -> DataFrame:
 
 
 def delivery_manifest(staged: DataFrame) -> DataFrame:
-    """Per delivered file: copies, lines, repeated lines, dates, late lines, missing prices."""
+    """Per delivered file: copies, lines, repeated lines, dates, late lines, missing prices.
+
+    One scan, two aggregation levels: first one row per (file, line) with
+    its number of copies and one copy of its content (copies of a line are
+    identical), then one row per file.  Repeated lines are lines minus the
+    distinct contents of the file."""
     week = F.to_date(F.regexp_extract("src_file", r"([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    copies = staged.groupBy("src_file", "src_line").agg(F.count(F.lit(1)).alias("n_copies"))
-    per_file_copies = copies.groupBy("src_file").agg(F.max("n_copies").alias("copies"),
-                                                     F.count(F.lit(1)).alias("n_lines"))
-    # One copy of each line: copies of a line agree on every column.
-    one_copy = staged.dropDuplicates(["src_file", "src_line"])
-    contents = one_copy.groupBy("src_file", *sv.SURVEY_COLUMNS).agg(F.lit(1).alias("_one")) \
-        .groupBy("src_file").agg(F.count(F.lit(1)).alias("n_distinct"))
-    dated = one_copy.select("src_file", week.alias("delivery_week"),
-                            cl.try_day_first_date("DATA_PESQUISA").alias("d"),
-                            F.col("PRECO_PESQUISADO"))
-    per_file = dated.groupBy("src_file").agg(
-        F.first("delivery_week").alias("delivery_week"),
-        F.min("d").alias("min_date"), F.max("d").alias("max_date"),
-        F.count_if(F.col("d") < F.col("delivery_week")).alias("n_late"),
-        F.count_if(F.col("PRECO_PESQUISADO").isNull()).alias("n_null_price"))
-    out = per_file.join(per_file_copies, "src_file").join(contents, "src_file")
-    return out.select("src_file", "delivery_week", F.col("copies").cast("long"),
+    lines = staged.groupBy("src_file", "src_line").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.any_value(F.struct(*sv.SURVEY_COLUMNS)).alias("line"))
+    d = cl.try_day_first_date(F.col("line.DATA_PESQUISA"))
+    out = lines.groupBy("src_file").agg(
+        F.max("n_copies").alias("copies"), F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("line").alias("n_distinct"),
+        F.min(d).alias("min_date"), F.max(d).alias("max_date"),
+        F.count_if(d < week).alias("n_late"),
+        F.count_if(F.col("line.PRECO_PESQUISADO").isNull()).alias("n_null_price"))
+    return out.select("src_file", week.alias("delivery_week"), F.col("copies").cast("long"),
                       F.col("n_lines").cast("long"),
                       (F.col("n_lines") - F.col("n_distinct")).cast("long").alias("n_repeat_lines"),
                       "min_date", "max_date", F.col("n_late").cast("long"),
