@@ -64,3 +64,26 @@ def test_scan_and_select_rename(spark, scratch_dir):
     assert got.columns == ["key", "value"]
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (2, "b")]
     assert select_rename(df, ["w", "k", "absent"]).columns == ["w", "k"]
+
+
+def test_refresh_from_delimited_files_equals_refresh_from_tables(spark, data_dir, scratch_dir):
+    from shelfstar.plans.survey import CATALOGUE_COLUMNS, SURVEY_COLUMNS
+    from shelfstar.plans.warehouse import Warehouse
+    from tests.helpers import spark_rows
+
+    source = f"{data_dir}/sf0.001"
+    survey = spark.read.parquet(f"{source}/survey_raw.parquet")
+    catalogue = spark.read.parquet(f"{source}/catalogue_raw.parquet")
+    write_delimited(survey.select(*SURVEY_COLUMNS), os.path.join(scratch_dir, "survey"))
+    write_delimited(catalogue.orderBy("src_line").coalesce(1).select(*CATALOGUE_COLUMNS),
+                    os.path.join(scratch_dir, "catalogue"))
+
+    from_files = Warehouse(spark, os.path.join(scratch_dir, "wh_files"))
+    from_files.refresh(read_delimited(spark, os.path.join(scratch_dir, "survey")),
+                       read_delimited(spark, os.path.join(scratch_dir, "catalogue")).drop("src_file"))
+    from_tables = Warehouse(spark, os.path.join(scratch_dir, "wh_tables"))
+    from_tables.refresh(survey, catalogue)
+    for name in ["d_bairro", "d_embalagem", "d_estabelecimento", "d_produto", "d_unidade_medida"]:
+        assert spark_rows(from_files.read(name)) == spark_rows(from_tables.read(name)), name
+    assert spark_rows(from_files.read("f_pesquisa").drop("dt_carga")) == \
+        spark_rows(from_tables.read("f_pesquisa").drop("dt_carga"))
