@@ -8,11 +8,15 @@ per worker is many times faster than encoding whole texts.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterable
 
 import numpy as np
 
 MARK = b"\x01"
+#: Words of small Latin letters, accents included, in UTF-8.
+LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 
 _shared: dict[tuple[str, int], "WordEncoder"] = {}
 
@@ -20,7 +24,7 @@ _shared: dict[tuple[str, int], "WordEncoder"] = {}
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -28,6 +32,8 @@ class WordEncoder:
         self._most = most_words
         self._ids: dict[bytes, bytes] = {}
         self._mark, = self._encode(MARK)
+        self._model = self._tokenizer.model
+        self._direct = self._letters()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
@@ -46,7 +52,13 @@ class WordEncoder:
         stems = {w[:-1] if self._stopped(w) else w for w in words} | {b".", b","}
         stems = [w for w in stems if w not in self._ids]
         # Many words are encoded as one text; a mark between them, a token of its own, tells their ids apart.
-        plain = [w for w in stems if MARK not in w]
+        plain = []
+        for word in stems:
+            if self._direct and (letters := LETTERS.fullmatch(word)):
+                tokens = self._model.tokenize(letters[0].decode().translate(self._direct))
+                self._ids[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            elif MARK not in word:
+                plain.append(word)
         for at in range(0, len(plain), 256):
             part = plain[at:at + 256]
             ids = self._encode(b" \x01 ".join(part))
@@ -61,6 +73,17 @@ class WordEncoder:
             if word not in self._ids:
                 self._ids[word] = self._ids[word[:-1]] + self._ids[word[-1:]]
 
+    def _letters(self) -> dict[int, str]:
+        """What the tokenizer's model sees for each small Latin letter; nothing if words of them need more than that."""
+        letters = "".join(map(chr, [*range(97, 123), *range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+        split = self._tokenizer.pre_tokenizer
+        if split is None:
+            return {}
+        direct = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) for c in letters}
+        probes = [letters, letters[::-1], *(letters[i:i + n] for n in (1, 3, 8) for i in range(len(letters)))]
+        same = all([t.id for t in self._model.tokenize(p.translate(direct))] == self._encode(p.encode()).tolist() for p in probes)
+        return direct if same else {}
+
     def _encode(self, text: bytes) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
@@ -69,7 +92,7 @@ class WordEncoder:
         return word[-1] in b".," and len(word) > 1 and 97 <= word[-2] <= 122
 
 
-def word_encoder(path: str, most_words: int = 1_000_000) -> WordEncoder:
+def word_encoder(path: str, most_words: int = 500_000) -> WordEncoder:
     """This process's encoder for the file, made once."""
     key = (path, most_words)
     if key not in _shared:

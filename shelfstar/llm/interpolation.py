@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.text import Words, bounded, mixed, ranges, split_words, text_bytes
+from shelfstar.llm.text import Words, bounded, from_planes, mixed, ranges, split_words, text_bytes, to_planes
 from shelfstar.workspace import new_run_dir
 
 CHUNK_TOKENS = 1_000_000
@@ -39,16 +39,6 @@ BUCKETS = 24
 GRID = 8
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The values' bytes, all first ones, then all second ones and so on: these compress far better."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _values(planes: bytes, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes with an end token after each text, and where each text starts."""
     first = words.first + np.arange(len(words.first))
@@ -76,7 +66,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
             rank[order] = np.arange(len(order))
             trained = int(sizes[kinds != HELD_OUT].sum())
             row = (number, tuning, len(tokens), trained, keys.tobytes(), valid.tobytes(), kinds.tobytes(), sizes.tobytes(),
-                   words[order].tobytes(), _planes(rank[place]))
+                   words[order].tobytes(), to_planes(rank[place]))
             number += 1
             return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [c.split()[0] for c in _CHUNK.split(", ")])
 
@@ -106,7 +96,7 @@ class _Chunk:
         self.sizes = np.frombuffer(row["first"], np.int64)
         self.kinds = np.frombuffer(row["kinds"], np.uint8)
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.tokens = _values(row["tokens"], np.uint32).astype(np.int64)
+        self.tokens = from_planes(row["tokens"], np.uint32).astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         before = np.empty_like(self.tokens)
         before[1:] = self.tokens[:-1]
@@ -139,14 +129,14 @@ def _answers(chunks: DataFrame, parts: int) -> DataFrame:
                 grams, counts = chunk.grams[order], chunk.counts()[order]
                 word = order < len(chunk.words)
                 edges = np.searchsorted(grams, np.array([(p << 64) // parts for p in range(parts)], np.uint64)).tolist() + [len(grams)]
-                asked = [(p, row["chunk"], row["tuning"], _planes(grams[a:b]), _planes(counts[a:b]), np.packbits(word[a:b]).tobytes())
+                asked = [(p, row["chunk"], row["tuning"], to_planes(grams[a:b]), to_planes(counts[a:b]), np.packbits(word[a:b]).tobytes())
                          for p, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*asked)], ["part", "chunk", "tuning", "grams", "counts", "words"])
 
     def answer(table: pa.Table) -> pa.Table:
         rows = sorted(_rows(table), key=lambda r: r["chunk"])
-        grams = [_values(r["grams"], np.uint64) for r in rows]
-        counts = np.concatenate([_values(r["counts"], np.uint32) for r in rows]).astype(np.int64)
+        grams = [from_planes(r["grams"], np.uint64) for r in rows]
+        counts = np.concatenate([from_planes(r["counts"], np.uint32) for r in rows]).astype(np.int64)
         tuned = np.repeat([r["tuning"] for r in rows], [len(g) for g in grams])
         word = np.concatenate([np.unpackbits(np.frombuffer(r["words"], np.uint8), count=len(g)) for r, g in zip(rows, grams)])
         distinct, place = np.unique(np.concatenate(grams), return_inverse=True)
@@ -158,8 +148,8 @@ def _answers(chunks: DataFrame, parts: int) -> DataFrame:
         own = [place[a:b] for a, b in zip(np.append(0, ends), ends)]
         return pa.table({
             "chunk": [r["chunk"] for r in rows], "part": [r["part"] for r in rows], "tuning": [r["tuning"] for r in rows],
-            "trained": pa.array([_planes(trained[x]) for x in own], pa.binary()),
-            "left_out": pa.array([_planes(tuning[x]) if r["tuning"] else b"" for r, x in zip(rows, own)], pa.binary()),
+            "trained": pa.array([to_planes(trained[x]) for x in own], pa.binary()),
+            "left_out": pa.array([to_planes(tuning[x]) if r["tuning"] else b"" for r, x in zip(rows, own)], pa.binary()),
             "kinds": [int(seen.sum())] + [0] * (len(rows) - 1)})
 
     asked = chunks.mapInArrow(ask, "part long, chunk long, tuning boolean, grams binary, counts binary, words binary")
@@ -171,7 +161,7 @@ def _answered(chunk: _Chunk, answers: pa.Table, column: str) -> np.ndarray:
     order = np.argsort(chunk.grams)
     parts = sorted(_rows(answers.select(["part", column])), key=lambda r: r["part"])
     out = np.empty(len(order), np.int64)
-    out[order] = np.concatenate([_values(r[column], np.uint32) for r in parts])
+    out[order] = np.concatenate([from_planes(r[column], np.uint32) for r in parts])
     return out
 
 

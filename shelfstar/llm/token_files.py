@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.encoding import word_encoder
-from shelfstar.llm.text import bounded
+from shelfstar.llm.text import bounded, from_planes, to_planes
 
 MAGIC = b"TOKDAC1\n"
 #: Partition, number of the file in it, documents, tokens, levels.
@@ -117,14 +117,14 @@ def _cuts(docs: DataFrame, parts: int) -> list[int]:
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, cuts: list[int]) -> DataFrame:
-    """doc_id, ids (little-endian unsigned 32-bit, ``end_id`` last) and the doc_id range ``part`` of each row."""
+    """doc_id, ids (unsigned 32-bit as byte planes, ``end_id`` last) and the doc_id range ``part`` of each row."""
     last = np.uint32(end_id).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             for part in bounded(batch):
-                ids = [own + last for own in encoder.encode(part.column("text").to_pylist())]
+                ids = [to_planes(np.frombuffer(own + last, "<u4")) for own in encoder.encode(part.column("text").to_pylist())]
                 keys = part.column("doc_id").cast(pa.int64())
                 ranges = np.searchsorted(np.array(cuts, np.int64), keys.fill_null(-1 << 63).to_numpy(), "right")
                 yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary()), pa.array(ranges, pa.int32())],
@@ -147,8 +147,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         part, number, held, size, keys = TaskContext.get().partitionId(), 0, [], 0, []
 
         def packed() -> pa.RecordBatch:
-            ends = np.cumsum([len(x) // 4 for x in held])
-            raw = pack_tokens(np.frombuffer(b"".join(held), "<u4"), keys, ends, (part, number))
+            ends = np.cumsum([len(x) for x in held])
+            raw = pack_tokens(np.concatenate(held), keys, ends, (part, number))
             return pa.RecordBatch.from_arrays([pa.array([raw], pa.binary())], ["value"])
 
         for batch in batches:
@@ -156,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 if held and size + len(ids) // 4 > file_tokens:
                     yield packed()
                     number, held, size, keys = number + 1, [], 0, []
-                held.append(ids)
+                held.append(from_planes(ids, "<u4"))
                 keys.append(key)
                 size += len(ids) // 4
         if held:
