@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.plans.warehouse import Warehouse
-from shelfstar.sources.storage import spread_input
+from shelfstar.sources.storage import files_state, spread_input
 from shelfstar.workspace import CACHE, ensure_checkpoint_dir, new_run_dir
 
 SURVEY = "survey_raw"
@@ -39,16 +39,21 @@ def refresh_from(spark: SparkSession, source_dir: str, load_ts: dt.datetime | No
     return wh
 
 
+def source_state(spark: SparkSession, source_dir: str) -> tuple[int, ...]:
+    """Sizes and times of the raw tables' files: it changes when a table does."""
+    return tuple(state for name in (SURVEY, CATALOGUE) for state in files_state(spark, f"{source_dir.rstrip('/')}/{name}.parquet"))
+
+
 def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The session's refreshed warehouse for ``source_dir`` (built once)."""
-    return CACHE.get_or_build(spark, ("refresh", source_dir), lambda: refresh_from(spark, source_dir))
+    """The session's refreshed warehouse for ``source_dir``, built anew when its tables change."""
+    return CACHE.get_or_build(spark, ("refresh", source_dir, *source_state(spark, source_dir)), lambda: refresh_from(spark, source_dir))
 
 
 def star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The session's star snapshot for ``source_dir`` (materialized once)."""
+    """The session's star snapshot for ``source_dir``, built anew when its tables change."""
     def build():
         wh = refreshed_warehouse(spark, source_dir)
         wh.materialize_star()
         return wh
-    wh = CACHE.get_or_build(spark, ("star", source_dir), build)
+    wh = CACHE.get_or_build(spark, ("star", source_dir, *source_state(spark, source_dir)), build)
     return wh.read("star")

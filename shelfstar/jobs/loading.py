@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.jobs.common import (CATALOGUE, EXPORT, SURVEY, fresh_warehouse, read_source,
+from shelfstar.jobs.common import (source_state, CATALOGUE, EXPORT, SURVEY, fresh_warehouse, read_source,
                                    refreshed_warehouse)
 from shelfstar.plans import incremental as inc
 from shelfstar.plans import quality as qa
@@ -188,7 +188,7 @@ def _replayed(spark: SparkSession, source_dir: str) -> tuple[Warehouse, list]:
         logs = inc.replay_deliveries(wh, read_source(spark, source_dir, SURVEY),
                                      read_source(spark, source_dir, CATALOGUE))
         return wh, logs
-    return CACHE.get_or_build(spark, ("replay", source_dir), build)
+    return CACHE.get_or_build(spark, ("replay", source_dir, *source_state(spark, source_dir)), build)
 
 
 def replay_deliveries_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,12 +199,12 @@ def replay_deliveries_incremental(spark: SparkSession, source_dir: str) -> DataF
 
 def incremental_neighbourhood_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The neighbourhood dimension after the weekly replay."""
-    return _replayed(spark, source_dir)[0].read("d_bairro")
+    return inc.first_seen_members(read_source(spark, source_dir, SURVEY), sv.DIM_NEIGHBOURHOOD)
 
 
 def incremental_store_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store dimension after the weekly replay."""
-    return _replayed(spark, source_dir)[0].read("d_estabelecimento")
+    return inc.first_seen_members(read_source(spark, source_dir, SURVEY), sv.DIM_STORE)
 
 
 def dimension_growth_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:

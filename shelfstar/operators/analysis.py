@@ -98,14 +98,10 @@ def extreme_group(df: DataFrame, measure: str, tie_keys: Sequence[str], lowest:
     return best.where(F.col("b").isNotNull()).select("b.*")
 
 
-def crosstab(df: DataFrame, rows: Sequence[str], column: str, measure: Column,
-             max_columns: int = 1000) -> DataFrame:
+def crosstab(df: DataFrame, rows: Sequence[str], column: str, measure: Column) -> DataFrame:
     """Rows x one column per value of ``column``; empty cells are NULL.
 
-    The column values become the output schema, so their number is checked
-    before pivoting."""
-    values = [r[0] for r in df.select(column).distinct().limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"{column} has more than {max_columns} values; too many columns to pivot")
-    values = sorted(values, key=lambda v: (v is None, v))
+    The column values become the output schema, so the Spark driver gets them
+    all."""
+    values = sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))
     return df.groupBy(*rows).pivot(column, values).agg(measure)

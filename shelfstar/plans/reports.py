@@ -131,7 +131,7 @@ def price_index_by_neighbourhood(star: DataFrame) -> DataFrame:
     product_means = priced.groupBy("cd_produto").agg(an.mean_price().alias("product_avg"))
     ratios = priced.join(sized_broadcast(product_means), "cd_produto") \
         .select("cd_bairro", "ds_bairro", "cd_produto",
-                (F.col(PRICE).cast("double") / F.col("product_avg")).alias("ratio"))
+                F.try_divide(F.col(PRICE).cast("double"), F.col("product_avg")).alias("ratio"))
     return ratios.groupBy("cd_bairro", "ds_bairro").agg(
         F.avg("ratio").alias("price_index"), F.count(F.lit(1)).alias("n_priced"),
         F.count_distinct("cd_produto").alias("n_products"))
@@ -241,8 +241,8 @@ def monthly_price_change_by_product(star: DataFrame) -> DataFrame:
     prev = F.lag("avg_price").over(w)
     out = monthly.select("*", prev.alias("prev_avg_price"))
     return out.select("cd_produto", "dt_ano", "dt_mes", "avg_price", "prev_avg_price",
-                      (F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price"))
-                       / F.col("prev_avg_price")).alias("pct_change"))
+                      F.try_divide(F.lit(100.0) * (F.col("avg_price") - F.col("prev_avg_price")),
+                                   F.col("prev_avg_price")).alias("pct_change"))
 
 
 def basket_cost_by_neighbourhood(star: DataFrame, basket: Sequence[int]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
@@ -217,6 +217,11 @@ def _dimension_schema(name: str) -> StructType:
             "d_estabelecimento": D_ESTABELECIMENTO}[name]
 
 
+def members_by(staged: DataFrame, dimension: str, group: Column) -> DataFrame:
+    """Distinct candidate members of one survey-drawn dimension in each ``_group`` of lines."""
+    return staged.select(group.alias("_group"), *_member_columns()[dimension]).distinct()
+
+
 def neighbourhood_members(staged: DataFrame) -> DataFrame:
     return staged.select(*_member_columns()["d_bairro"]).distinct()
 

@@ -20,13 +20,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfstar.functions import cleanse as cl
 from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMembers, count_new_members,
                                            lookup_map, natural_keys, new_members, stored_extent, write_all_members)
 from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
-from shelfstar.sources.storage import Table, spread_input
+from shelfstar.sources.storage import Table
 
 STAR_DIMENSIONS = [sv.DIM_DATE, sv.DIM_NEIGHBOURHOOD, sv.DIM_PACKAGING, sv.DIM_STORE,
                    sv.DIM_PRODUCT, sv.DIM_UNIT]
@@ -83,12 +84,22 @@ class _DimensionState:
     maps: dict = field(default_factory=dict)
 
 
+def staged_form(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Delivered lines as a staging table holds them: typed columns, blank text as NULL."""
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType)
+        cols.append((cl.blank_to_null(c) if f.dataType.typeName() == "string" else c).alias(f.name))
+    return lines.select(*cols)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, before_publish=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.before_publish = before_publish
         self._dims: dict[str, _DimensionState] = {}
+        self._loaded_from = None
 
     # -- tables ------------------------------------------------------------
     def table(self, name: str) -> Table:
@@ -100,7 +111,6 @@ class Warehouse:
         if name == "stg_catalogue":
             return Table(self.spark, f"{self.root}/stage/stg_catalogue", sv.STAGED_CATALOGUE_SCHEMA)
         if name == "star":
-            from pyspark.sql.types import StructType
             return Table(self.spark, f"{self.root}/star", StructType(
                 [f for f in sv.F_PESQUISA.fields]
                 + [f for spec in STAR_DIMENSIONS for f in spec.schema.fields[1:]]))
@@ -166,14 +176,7 @@ class Warehouse:
         return self._stage("stg_catalogue", lines, sv.STAGED_CATALOGUE_SCHEMA)
 
     def _stage(self, name, lines, schema, check=False):
-        cols = []
-        for f in schema.fields:
-            c = F.col(f.name).cast(f.dataType)
-            cols.append((cl.blank_to_null(c) if f.dataType.typeName() == "string" else c).alias(f.name))
-        rows = lines.select(*cols)
-        # Staged tables are read several times per load, so a coarsely
-        # split input is spread out once here.
-        rows = spread_input(rows)
+        rows = staged_form(lines, schema)
         obs = None
         if check:
             from shelfstar.plans.quality import survey_rule_checks
@@ -210,6 +213,8 @@ class Warehouse:
         # one aggregate behind them is cached for the load and then released.
         candidates = sv.survey_member_aggregate(members).cache()
         candidates.count()
+        # The calendar and the catalogue's products are loaded again only if they may have changed.
+        known = self._loaded_from is not None and self._loaded_from[0] == calendar and self._loaded_from[1] is catalogue
         sources = [
             (sv.DIM_DATE, sv.calendar_members(self.spark, *calendar)),
             (sv.DIM_NEIGHBOURHOOD, members["d_bairro"]),
@@ -218,15 +223,19 @@ class Warehouse:
             (sv.DIM_PRODUCT, sv.product_members(catalogue)),
             (sv.DIM_UNIT, members["d_unidade_medida"]),
         ]
+        unchanged = [sv.DIM_DATE, sv.DIM_PRODUCT] if known else []
+        sources = [(spec, rows) for spec, rows in sources if spec not in unchanged]
         self.refresh_dimension_states([spec.name for spec, _ in sources])
         pending = []
-        for spec, candidates in sources:
+        for spec, rows in sources:
             state = self.dimension_state(spec.name)
-            fresh = new_members(candidates.select(*spec.attributes), self._small(state.n_rows, state.keys), spec)
+            fresh = new_members(rows.select(*spec.attributes), self._small(state.n_rows, state.keys), spec)
             pending.append(PendingMembers(spec, self.table(spec.name), state.n_rows == 0, fresh, state.max_key))
         try:
             counts = count_new_members(pending)
-            return write_all_members(self.spark, pending, counts, label)
+            loads = write_all_members(self.spark, pending, counts, label)
+            self._loaded_from = calendar, catalogue
+            return loads | {spec.name: DimensionLoad(spec.name, 0, False) for spec in unchanged}
         finally:
             candidates.unpersist()
 

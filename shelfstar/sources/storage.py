@@ -47,6 +47,17 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def files_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number, total size and latest change of the files under ``path``."""
+    fs, hpath = _fs(spark, path)
+    count = size = latest = 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        file = files.next()
+        count, size, latest = count + 1, size + file.getLen(), max(latest, file.getModificationTime())
+    return count, size, latest
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     fs.mkdirs(hpath)

@@ -5,22 +5,27 @@ delivery week at a time in ascending order: new dimension members first,
 then facts dated after the watermark, each table published atomically.
 Progress lives in two places that agree: the stream's checkpoint records
 which files were taken, and the fact table records which weeks were
-published.  A micro-batch replayed after a crash skips the weeks already
-published and finds their members present, so no row is lost or doubled.
+published, under which micro-batch.  A micro-batch replayed after a crash skips
+the weeks that it has published itself.  A file that arrives later for a week
+already loaded is loaded like any other: its observations after the watermark
+are added, and the rest are logged as skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstar.plans import incremental as inc
 from shelfstar.plans.warehouse import Warehouse
 
 
+log = logging.getLogger(__name__)
+
+
 def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Survey lines of the delivery files landing under ``landing_dir``."""
@@ -30,16 +35,16 @@ def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType,
     return reader.parquet(landing_dir)
 
 
-def load_micro_batch(wh: Warehouse, catalogue: DataFrame, lines: DataFrame,
+def load_micro_batch(wh: Warehouse, catalogue: DataFrame, lines: DataFrame, batch_id: int,
                      load_ts: dt.datetime | None = None) -> list[inc.BatchLog]:
-    """Load the delivery weeks of one micro-batch, skipping published weeks."""
-    done = inc.restart_point(wh)
-    week = inc.delivery_week_label()
+    """Load the delivery weeks of one micro-batch, skipping those that this micro-batch has published."""
+    done = {label for _, label, _ in wh.table("f_pesquisa").batches()}
     logs = []
-    for label in inc.delivery_weeks(lines):
-        if done is not None and label <= done:
+    for label, week_lines in inc.split_by_week(lines):
+        name = f"{label}-{batch_id}"
+        if name in done:
             continue
-        dims, facts = inc.load_batch(wh, lines.where(week == F.lit(label)), catalogue, label, load_ts)
+        dims, facts = inc.load_batch(wh, week_lines, catalogue, name, load_ts)
         logs.append(inc.BatchLog(dt.datetime.strptime(label, "%Y%m%d").date(), facts.staged_rows,
                                  facts.loaded_rows, facts.skipped_rows, facts.watermark_after,
                                  dims["d_bairro"].added, dims["d_estabelecimento"].added))
@@ -56,7 +61,8 @@ def run_delivery_stream(spark: SparkSession, landing_dir: str, schema: StructTyp
     catalogue = wh.stage_catalogue(catalogue_lines)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(wh, catalogue, batch, load_ts)
+        for week in load_micro_batch(wh, catalogue, batch, batch_id, load_ts):
+            log.info("micro-batch %d: %s", batch_id, week)
 
     writer = (delivery_stream(spark, landing_dir, schema, max_files_per_trigger).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint_dir)

@@ -125,6 +125,19 @@ def test_stream_of_deliveries_resumes_from_its_progress(spark, source, tmp_path)
     assert_same_rows(spark_rows(final), expected("resume_interrupted_load", source), "stream")
 
 
+def test_a_later_file_of_a_loaded_week_is_loaded_or_counted(spark, source, tmp_path):
+    lines, cat = read_lines(spark, source)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    catalogue = wh.stage_catalogue(cat)
+    logs = []
+    for batch in (0, 1):
+        logs += deliveries.load_micro_batch(wh, catalogue, lines.where(F.col("src_line") % 2 == batch), batch)
+    assert sum(x.staged_rows for x in logs) == lines.count()
+    assert sum(x.loaded_rows for x in logs) == wh.read("f_pesquisa").count()
+    assert deliveries.load_micro_batch(wh, catalogue, lines.where("src_line % 2 = 0"), 0) is not None
+    assert sum(x.loaded_rows for x in logs) == wh.read("f_pesquisa").count()
+
+
 def test_running_daily_mean_equals_the_whole_table(spark, source, tmp_path):
     landing = str(tmp_path / "landing")
     root = str(tmp_path / "daily")
