@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.encoding import word_encoder
+from shelfstar.llm.encoding import BATCH_BYTES, word_encoder
 from shelfstar.llm.text import bounded, from_planes, to_planes
 
 MAGIC = b"TOKDAC1\n"
@@ -118,13 +118,14 @@ def _cuts(docs: DataFrame, parts: int) -> list[int]:
 
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, cuts: list[int]) -> DataFrame:
     """doc_id, ids (unsigned 32-bit as byte planes, ``end_id`` last) and the doc_id range ``part`` of each row."""
-    last = np.uint32(end_id).tobytes()
+    last = np.array([end_id], "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in bounded(batch):
-                ids = [to_planes(np.frombuffer(own + last, "<u4")) for own in encoder.encode(part.column("text").to_pylist())]
+            for part in bounded(batch, most=BATCH_BYTES):
+                found, bounds = encoder.encode(part.column("text"))
+                ids = [to_planes(np.concatenate([found[a:b], last])) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 keys = part.column("doc_id").cast(pa.int64())
                 ranges = np.searchsorted(np.array(cuts, np.int64), keys.fill_null(-1 << 63).to_numpy(), "right")
                 yield pa.RecordBatch.from_arrays([keys, pa.array(ids, pa.binary()), pa.array(ranges, pa.int32())],

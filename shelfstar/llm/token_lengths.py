@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstar.llm.encoding import word_encoder
+from shelfstar.llm.encoding import BATCH_BYTES, word_encoder
 from shelfstar.llm.text import bounded
 
 #: Neighbouring lengths that one window task sums.
@@ -20,9 +20,8 @@ def document_lengths(docs: DataFrame, tokenizer: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for batch in batches:
-            for part in bounded(batch):
-                lengths = [len(ids) // 4 for ids in encoder.encode(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], ["length"])
+            for part in bounded(batch, most=BATCH_BYTES):
+                yield pa.RecordBatch.from_arrays([pa.array(encoder.count(part.column("text")))], ["length"])
 
     return docs.select("text").mapInArrow(count, "length long")
 

@@ -12,10 +12,12 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from shelfstar.llm import components, mixing, piecewise_hash, simhash, token_files, token_lengths, url_filter, warc
+from shelfstar.llm.encoding import WordEncoder
 from shelfstar.llm.neighbour_edits import compare_with_edits
 from shelfstar.llm.sql import LENGTH_HISTOGRAM, URL_VERDICTS
 
@@ -32,6 +34,18 @@ def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@pytest.mark.parametrize("most", [4, 500_000])
+def test_word_ids_match_whole_texts(tokenizer, most):
+    from tokenizers import Tokenizer
+    texts = [None, "", "  a\x0b B\x1cc d ", "I'm it's don't. a'b, \xc9!\xe9?! x\x01y ***a*** \xe9. 12. 12.5%", "\u201ca\u201d. \u65e5\u672c \u8a9e\u3002 a\u3002b.", "a. a, a"]
+    encoder, plain = WordEncoder(tokenizer, most), Tokenizer.from_file(tokenizer)
+    for _ in range(2):
+        ids, bounds = encoder.encode(pa.array(texts))
+        found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])]
+        assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert encoder.count(pa.array(texts)).tolist() == list(map(len, found))
+
+
 def test_token_files_round_trip(spark, scratch_dir, tokenizer):
     from tokenizers import Tokenizer
     docs = _docs(spark, TEXTS).union(spark.createDataFrame([(None, "no id", None, None, None, None, None), (5, "a b c", None, None, None, None, None)], DOC))
