@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.llm.encoding import BATCH_BYTES, word_encoder
 from shelfstar.llm.text import bounded
+from shelfstar.workspace import ensure_checkpoint_dir
 
 #: Neighbouring lengths that one window task sums.
 SPAN = 1024
@@ -36,9 +37,11 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     * ``quantile``: share of documents up to this length
 
     No documents give no rows.  Sums run inside spans of ``SPAN`` lengths, then
-    over the spans, so one task never gets all lengths.
+    over the spans, so one task never gets all lengths.  The histogram is
+    checkpointed, since both need it and encoding is the main cost.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    ensure_checkpoint_dir(lengths.sparkSession)
+    counts = lengths.groupBy("length").agg(F.count("*").alias("documents")).checkpoint()
     counts = counts.withColumn("_span", F.floor(F.col("length") / SPAN))
     spans = counts.groupBy("_span").agg(F.sum("documents").alias("n"), F.sum(F.col("documents") * F.col("length")).alias("t"))
     everything = Window.orderBy("_span")
