@@ -208,8 +208,8 @@ def incremental_store_dimension(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def dimension_growth_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Members each weekly batch added to each dimension during the replay."""
-    return _replayed(spark, source_dir)[0].dimension_growth()
+    """Members each weekly batch adds to each dimension when the deliveries are loaded in turn."""
+    return inc.growth_by_week(read_source(spark, source_dir, SURVEY), read_source(spark, source_dir, CATALOGUE))
 
 
 def two_batch_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ def _job(name):
 
 
 # Weekly replays take minutes; tests/test_incremental.py checks them on made-up deliveries.
-SLOW_JOBS = {"replay_deliveries_incremental",
-             "resume_interrupted_load", "dimension_growth_by_batch"}
+SLOW_JOBS = {"replay_deliveries_incremental", "resume_interrupted_load"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
