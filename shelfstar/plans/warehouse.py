@@ -100,6 +100,8 @@ class Warehouse:
         self.before_publish = before_publish
         self._dims: dict[str, _DimensionState] = {}
         self._loaded_from = None
+        # The fact table's batches and the latest survey date in them.
+        self._watermark: tuple[tuple, dt.date] | None = None
 
     # -- tables ------------------------------------------------------------
     def table(self, name: str) -> Table:
@@ -215,16 +217,10 @@ class Warehouse:
         candidates.count()
         # The calendar and the catalogue's products are loaded again only if they may have changed.
         known = self._loaded_from is not None and self._loaded_from[0] == calendar and self._loaded_from[1] is catalogue
-        sources = [
-            (sv.DIM_DATE, sv.calendar_members(self.spark, *calendar)),
-            (sv.DIM_NEIGHBOURHOOD, members["d_bairro"]),
-            (sv.DIM_PACKAGING, members["d_embalagem"]),
-            (sv.DIM_STORE, members["d_estabelecimento"]),
-            (sv.DIM_PRODUCT, sv.product_members(catalogue)),
-            (sv.DIM_UNIT, members["d_unidade_medida"]),
-        ]
+        sources = [(spec, members[spec.name]) for spec in (sv.DIM_NEIGHBOURHOOD, sv.DIM_PACKAGING, sv.DIM_STORE, sv.DIM_UNIT)]
         unchanged = [sv.DIM_DATE, sv.DIM_PRODUCT] if known else []
-        sources = [(spec, rows) for spec, rows in sources if spec not in unchanged]
+        if not known:
+            sources += [(sv.DIM_DATE, sv.calendar_members(self.spark, *calendar)), (sv.DIM_PRODUCT, sv.product_members(catalogue))]
         self.refresh_dimension_states([spec.name for spec, _ in sources])
         pending = []
         for spec, rows in sources:
@@ -246,8 +242,14 @@ class Warehouse:
         Only the newest month partition is read: the month comes from folder
         names, so the scan is pruned to that month's files."""
         fact = self.table("f_pesquisa")
-        months = fact.partition_values("month")
-        for month in reversed(months):
+        batches = tuple(fact.batches())
+        if self._watermark is None or self._watermark[0] != batches:
+            self._watermark = batches, self._latest_date(fact)
+        return self._watermark[1]
+
+    @staticmethod
+    def _latest_date(fact) -> dt.date:
+        for month in reversed(fact.partition_values("month")):
             row = fact.read_partitions(f"month = '{month}'").agg(F.max("dt_pesquisa").alias("m")).first()
             if row["m"] is not None:
                 return row["m"]
@@ -293,6 +295,10 @@ class Warehouse:
         else:
             table.discard(pending)
         after = metrics["max_loaded"] if loaded else wm
+        batches = tuple(table.batches())
+        if loaded and self._watermark and len(batches) == len(self._watermark[0]) + 1:
+            # Nobody else has published since the watermark was read.
+            self._watermark = batches, max(after, wm)
         return FactLoad(int(metrics["staged"]), loaded, int(metrics["staged"]) - loaded, wm,
                         max(after, wm), published)
 
