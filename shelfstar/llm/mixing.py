@@ -1,9 +1,9 @@
 """Mix sources to target weights with whole token blocks.
 
-The corpus is cut into shards of documents at random.  In each shard,
-Sainte-Laguë apportionment hands equal blocks of tokens to the sources by
-highest quotients, and every source fills its integer quota from its own
-blocks in a seeded order.  No step looks at more than a shard.
+Sainte-Laguë apportionment hands the words of the mix to the sources by highest
+quotients.  Each source is cut into shards of documents at random, and fills
+its quota from their blocks in a seeded order.  What whole blocks leave over or
+take too much in one shard is made up in the source's next one.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from shelfstar.workspace import ensure_checkpoint_dir
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Blocks that even a small source is cut into, so that whole ones can meet its target.
+LEAST_BLOCKS = 64
 
 
 def apportion(weights: Sequence[float], seats: int) -> np.ndarray:
@@ -63,14 +65,26 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], most: float)
     return targets
 
 
-def _quotas(block: int, most: float):
-    def apportion_shard(held: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("_source")
-        shares = held["target"] * held["held"] / held["source_size"].clip(lower=1)
-        won = apportion(shares, round(shares.sum() / block))
-        room = np.ceil(held["held"] / block) * most
-        return held.assign(quota=np.minimum(won, room).astype("int64"))
-    return apportion_shard
+def _fill_shards(most: int):
+    def fill(shards: pd.DataFrame) -> pd.DataFrame:
+        shards = shards.sort_values("_shard")
+        size, quota, block = (int(shards[c].iloc[0]) for c in ("source_size", "_words", "_block"))
+        blocks, before, taken = [], 0, 0
+        for held, count, first in zip(shards["_held"].tolist(), shards["_count"].tolist(), shards["_first"].tolist()):
+            before += held
+            wanted = max(0, quota * before // max(1, size) - taken)
+            rounds, rest = divmod(wanted, max(1, held))
+            # A run of blocks from the first one on is short of some words once it has the shard's last block.
+            short = count * block - held
+            runs = {n: n * block - short * (n >= count - first)
+                    for n in (rest // block, rest // block + 1, (rest + short) // block, (rest + short) // block + 1) if n <= count}
+            run = min(runs, key=lambda n: (abs(runs[n] - rest), n)) if held else 0
+            if rounds * count + run > most * count:
+                rounds, run = most, 0
+            blocks.append(rounds * count + run)
+            taken += rounds * held + (runs[run] if run else 0)
+        return shards[["_source", "_shard", "_count", "_first"]].assign(_blocks=blocks)
+    return fill
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, block: int = 64,
@@ -78,9 +92,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     """Per document: doc_id, source, size, source_size, target and taken (words the mix takes, repeats counted).
 
     Sources in code-point order, null last, take ``weights`` in turn.  Sizes
-    count words (null text: 0).  A source's taken words come within about a
-    block per shard of its target, and no document is taken more than ``most``
-    times its size.  The same rows and seed give the same mix.  Rows that
+    count words (null text: 0).  A source's taken words come within a block of
+    its target, and no document is taken more than ``most`` times its size.
+    Blocks have ``block`` words; those of a source too small for 64 of them are
+    smaller.  The same rows and seed give the same mix.  Rows that
     repeat a doc_id and text are told apart by nothing, so they share what the
     mix takes of them in any order.  Only one row per source reaches the
     Spark driver.
@@ -90,34 +105,34 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
         "doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("~")).alias("_source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("_place")).checkpoint()
-    totals = sized.groupBy("_source").agg(F.sum("size").alias("n")).collect()
+    totals = sized.groupBy("_source").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect()
     totals.sort(key=lambda r: r["_source"].encode("utf-8"))
     targets = capped_targets([r.n for r in totals], [weights[i % len(weights)] for i in range(len(totals))], most)
-    sources = docs.sparkSession.createDataFrame(
-        [(r["_source"], r.n, t) for r, t in zip(totals, targets.tolist())],
-        "_source string, source_size long, target double")
-    shards = max(1, -(-sum(r.n for r in totals) // shard_words))
-
-    sized = sized.withColumn("_shard", F.pmod("_place", F.lit(shards)))
-    quotas = (sized.groupBy("_source", "_shard").agg(F.sum("size").alias("held")).join(sources, "_source")
-              .groupBy("_shard").applyInPandas(_quotas(block, most), "_source string, _shard long, held long, "
-                                               "source_size long, target double, quota long"))
+    words = apportion(targets, round(targets.sum()))
+    sources = F.broadcast(docs.sparkSession.createDataFrame(
+        [(r["_source"], r.n, t, min(w, most * r.n), min(block, max(1, r.n // LEAST_BLOCKS)), max(1, (r.n + r.rows) // shard_words))
+         for r, t, w in zip(totals, targets.tolist(), words.tolist())],
+        "_source string, source_size long, target double, _words long, _block long, _shards long"))
+
+    sized = sized.join(sources, "_source").withColumn("_shard", F.pmod("_place", "_shards"))
+    shards = sized.groupBy("_source", "_shard").agg(F.sum("size").alias("_held")).join(sources, "_source")
+    shards = shards.withColumn("_count", F.greatest(F.ceil(F.col("_held") / F.col("_block")), F.lit(1)))
+    shards = shards.withColumn("_first", F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), "_count"))
+    quotas = shards.groupBy("_source").applyInPandas(
+        _fill_shards(most), "_source string, _shard long, _count long, _first long, _blocks long")
 
     # A shard's documents of one source lie end to end in a seeded order; the blocks taken start at a seeded one.
     order = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64("_place"), "doc_id", "size")
     laid = sized.withColumn("_end", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     laid = laid.join(quotas, ["_source", "_shard"]).withColumns({
         "_start": F.col("_end") - F.col("size"),
-        "_count": F.greatest(F.ceil(F.col("held") / block), F.lit(1))})
-    laid = laid.withColumns({
-        "_rest": F.col("quota") % F.col("_count"),
-        "_first": F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), F.col("_count"))})
+        "_rest": F.col("_blocks") % F.col("_count")})
 
     def overlap(low: Column, high: Column) -> Column:
         return F.greatest(F.lit(0), F.least("_end", high) - F.greatest("_start", low))
 
     stop = F.col("_first") + F.col("_rest")
-    taken = (F.floor(F.col("quota") / F.col("_count")) * F.col("size")
-             + overlap(F.col("_first") * block, stop * block)
-             + overlap(F.lit(0), (stop - F.col("_count")) * block))
+    taken = (F.floor(F.col("_blocks") / F.col("_count")) * F.col("size")
+             + overlap(F.col("_first") * F.col("_block"), stop * F.col("_block"))
+             + overlap(F.lit(0), (stop - F.col("_count")) * F.col("_block")))
     return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))

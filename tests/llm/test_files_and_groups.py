@@ -162,6 +162,20 @@ def test_mix_meets_targets(spark):
     assert mixing.mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_keeps_small_sources(spark):
+    small = {"b": [10], "c": [20], "d": [70], "e": [130], "f": [200], "g": [3] * 40, "h": [0, 1, 0]}
+    rows = [("a", 500)] * 400 + [(source, n) for source, sizes in small.items() for n in sizes]
+    docs = _docs(spark, ["w " * n for _, n in rows], [source for source, _ in rows])
+    for weights in [(1,), (1000, 1, 2, 3)]:
+        taken, target, size = Counter(), {}, {}
+        for r in mixing.mix_sources(docs, weights, shard_words=5000).collect():
+            assert 0 <= r.taken <= 3 * r.size
+            taken[r.source] += r.taken
+            target[r.source], size[r.source] = r.target, r.source_size
+        for source, wanted in target.items():
+            assert abs(taken[source] - wanted) <= max(1, min(64, size[source] / 64))
+
+
 def test_apportionment_follows_highest_quotients():
     draw = random.Random(6)
     for _ in range(50):
