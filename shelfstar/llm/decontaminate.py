@@ -4,8 +4,10 @@ Texts are sequences of words.  A CGK random walk reads a window word by word
 and, at each step, stays or moves on by a random bit of the word: windows at a
 small edit distance then agree in most steps.  Repeated bit-sampling LSH
 compares a few steps of each walk between windows of the size of the items and
-the items' own.  The number of repetitions is raised until edited copies of the
-items are found at the target recall.  An exact edit distance decides each hit.
+the items' own.  The number of repetitions is raised until edited copies are
+found at the target recall, also those of the lengths that are hardest to find.
+Long items are found by short windows, of which some have few edits.  An exact
+edit distance decides each hit.
 """
 
 from __future__ import annotations
@@ -23,12 +25,16 @@ from shelfstar.llm.text import bounded, mixed, ranges, split_words, text_bytes
 #: All ASCII characters but letters and digits part words, so punctuation does not hide a copy.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 SAMPLES = 4
+#: Items of 2 ** (LONG_BITS - 1) words or more share one size of windows.
+LONG_BITS = 5
+#: Edited copies made to measure recall, of each length tried, and the words of an item that they copy at most.
+TRIALS, TRIAL_WORDS = 200, 64
 _BEYOND = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
 class _Class:
-    """Items of about one length, the window size and spacing for them, and one table of keys per repetition."""
+    """Items of about one length, or all long ones, the window size and spacing for them, and one table of keys per repetition."""
 
     size: int
     stride: int
@@ -62,7 +68,7 @@ class ItemIndex:
     """The benchmark's items as word hashes, with the keys of their windows."""
 
     def __init__(self, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.95,
-                 least_words: int = 5, most_repetitions: int = 40):
+                 least_words: int = 5):
         split = split_words(text_bytes(pa.array([(t or "").lower() for t in texts], pa.large_string())), SEPARATORS)
         items = [(i, split.hash[a:b]) for i, a, b in zip(ids, split.first, split.first[1:]) if b - a >= least_words]
         self.ids, self.similarity = [i for i, _ in items], similarity
@@ -74,24 +80,27 @@ class ItemIndex:
         self._holds = np.zeros((len(items), 4096), bool)
         np.put_along_axis(self._holds, (self.words & np.uint64(4095)).astype(np.int64), self.words > 0, 1)
         self.classes = []
-        for bits in np.unique(np.frexp(self.lengths)[1]).tolist():
-            members = np.flatnonzero(np.frexp(self.lengths)[1] == bits)
+        length_bits = np.minimum(np.frexp(self.lengths)[1], LONG_BITS)
+        for bits in np.unique(length_bits).tolist():
+            members = np.flatnonzero(length_bits == bits)
             stride = max(1, (1 << bits - 1) // 4)
-            self.classes.append(self._class(members, (1 << bits - 1) - stride + 1, stride, recall, most_repetitions))
+            self.classes.append(self._class(members, (1 << bits - 1) - stride + 1, stride, recall))
 
-    def _class(self, members: np.ndarray, size: int, stride: int, recall: float, most: int) -> _Class:
+    def _class(self, members: np.ndarray, size: int, stride: int, recall: float) -> _Class:
         random = np.random.default_rng(size)
         out = _Class(size, stride, members, [], [])
-        # Every item window of the size starts somewhere; documents' windows start at multiples of the stride.
+        # Item windows start at every word; documents' windows start a stride apart, at other words in each repetition.
         lengths = self.lengths[members]
-        rows, offsets = np.repeat(members, lengths - size + 1), ranges(np.zeros(len(members), np.int64), lengths - size + 1)
-        width = self.words.shape[1] + 2 * size
+        rows, offsets = np.repeat(members, lengths), ranges(np.zeros(len(members), np.int64), lengths)
+        width = self.words.shape[1] + size
         flat = np.full((len(self.ids), width), _BEYOND)
         flat[:, :self.words.shape[1]] = np.where(self.words > 0, self.words, _BEYOND)
-        trials = [self._edited(i, stride, width, random) for i in random.choice(members, min(len(members), 200), False).tolist()
-                  for _ in range(-(-200 // min(len(members), 200)))]
-        tried, found = np.array([t for t, _ in trials]), np.zeros(len(trials), bool)
-        while len(out.steps) < most and (not out.steps or found.mean() < recall):
+        # The share of edits goes up and down with the length, but the hardest length is among the five shortest.
+        copied = np.minimum(lengths, TRIAL_WORDS)
+        tried = np.stack([self._edited(i, n, stride, random) for n in np.unique(copied)[:5].tolist()
+                          for i in random.choice(members[copied == n], TRIALS).tolist()])
+        found = np.zeros(len(tried), bool)
+        while not out.steps or found.reshape(-1, TRIALS).mean(1).min() < recall:
             # Early steps outlive more edits than late ones; the first is always compared, to drop most walks at once.
             steps = np.concatenate([[0], np.sort(random.choice(np.arange(1, max(SAMPLES, size)), SAMPLES - 1, False))])
             filters = [np.zeros(1 << (16 * len(rows)).bit_length(), bool) for _ in steps]
@@ -102,21 +111,21 @@ class ItemIndex:
             order = np.argsort(partial, kind="stable")
             out.tables.append((partial[order], rows[order], offsets[order], filters))
             out.steps.append(steps)
-            first = np.arange(len(tried))[:, None] * tried.shape[1] + np.arange(0, tried.shape[1] - 2 * size, stride)
+            first = np.arange(len(tried))[:, None] * tried.shape[1] + np.arange(len(out.steps) % stride, tried.shape[1] - size, stride)
             keys, begins = _walk_keys(tried.ravel(), first.ravel(), len(out.steps), steps, filters)
             found[begins[np.isin(keys, partial)] // tried.shape[1]] = True
         return out
 
-    def _edited(self, item: int, stride: int, width: int, random: np.random.Generator) -> tuple[np.ndarray, int]:
-        """The item with as many random word edits as are allowed, after up to a stride of other words."""
-        words = self.words[item, :self.lengths[item]].tolist()
-        for _ in range(int(self.edits[item])):
+    def _edited(self, item: int, length: int, stride: int, random: np.random.Generator) -> np.ndarray:
+        """The item's first words with as many random word edits as are allowed, after up to a stride of other words."""
+        words = self.words[item, :length].tolist()
+        for _ in range(int((1 - self.similarity) * length + 1e-9)):
             at, kind = int(random.integers(len(words))), int(random.integers(3))
             words[at:at + (kind != 0)] = [int(random.integers(1 << 62))] * (kind != 1)
         words = random.integers(1 << 62, size=int(random.integers(stride))).tolist() + words
-        out = random.integers(1 << 62, size=2 * width).astype(np.uint64)
+        out = random.integers(1 << 62, size=3 * TRIAL_WORDS).astype(np.uint64)
         out[:len(words)] = words
-        return out, item
+        return out
 
     def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, distance) for each text that has an item within its allowed edits; text i is words[first[i]:first[i + 1]]."""
@@ -127,9 +136,10 @@ class ItemIndex:
         padded = np.concatenate([words, np.full(longest, _BEYOND)])
         hits = []
         for group in self.classes:
-            counts = -(-np.diff(first) // group.stride)
-            starts = np.repeat(first[:-1], counts) + ranges(np.zeros(len(counts), np.int64), counts) * group.stride
             for seed, (steps, (keys, rows, offsets, filters)) in enumerate(zip(group.steps, group.tables), 1):
+                skipped = seed % group.stride
+                counts = np.maximum(-((skipped - np.diff(first)) // group.stride), 0)
+                starts = np.repeat(first[:-1] + skipped, counts) + ranges(np.zeros(len(counts), np.int64), counts) * group.stride
                 mine, begins = _walk_keys(padded, starts, seed, steps, filters)
                 low, high = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
                 place = ranges(low, high - low)

@@ -161,3 +161,23 @@ def test_leaks_match_full_edit_distance(spark):
     assert len(found & near) >= 0.9 * len(near)
     assert decontaminate.find_leaks(docs, benchmark.where("false")).count() == 0
     assert decontaminate.find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("length", [5, 10, 16, 20, 32, 64, 130, 515])
+def test_edited_copies_of_every_length_are_found(length):
+    draw = random.Random(length)
+    count = 60 if length > 100 else 200
+    # Longer items of up to twice the length are easier to find and must not hide those of the length itself.
+    items = [[f"i{i}w{j}" for j in range(length if i < count else length * 2 - 1)] for i in range(count + 40)]
+    index = decontaminate.ItemIndex(list(range(len(items))), [" ".join(x) for x in items])
+    texts = []
+    for item in items[:count]:
+        copy = list(item)
+        for _ in range(length // 5):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randrange(2)] = [f"new{draw.randrange(10 ** 9)}"] * draw.randrange(2)
+        texts.append(" ".join([f"x{draw.randrange(10 ** 9)}" for _ in range(draw.randrange(300))] + copy))
+    split = split_words(text_bytes(pa.array(texts)), decontaminate.SEPARATORS)
+    text, item, _ = index.search(split.hash, split.first)
+    assert (text == item).all()
+    assert len(text) >= 0.92 * count
