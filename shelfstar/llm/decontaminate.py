@@ -12,23 +12,27 @@ edit distance decides each hit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfstar.llm.text import bounded, mixed, ranges, split_words, text_bytes
 
 #: All ASCII characters but letters and digits part words, so punctuation does not hide a copy.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+_WORD = re.compile(f"[^{re.escape(SEPARATORS.decode())}]+")
 SAMPLES = 4
 #: Items of 2 ** (LONG_BITS - 1) words or more share one size of windows.
 LONG_BITS = 5
 #: Edited copies made to measure recall, of each length tried, and the words of an item that they copy at most.
 TRIALS, TRIAL_WORDS = 200, 64
+#: Words compared at once when hits are checked.
+CELLS = 1 << 19
 _BEYOND = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -74,11 +78,13 @@ class ItemIndex:
         self.ids, self.similarity = [i for i, _ in items], similarity
         self.lengths = np.array([len(w) for _, w in items], np.int64)
         self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
-        self.words = np.full((len(items), int(self.lengths.max(initial=0))), 0, np.uint64)
-        for row, (_, words) in zip(self.words, items):
-            row[:len(words)] = words
+        # The items lie end to end; the gaps between them are longer than a window.
+        gap = np.full(1 << LONG_BITS, _BEYOND)
+        self.words = np.concatenate([part for _, words in items for part in (words, gap)] or [gap])
+        self.first = np.cumsum(self.lengths + len(gap)) - self.lengths - len(gap)
         self._holds = np.zeros((len(items), 4096), bool)
-        np.put_along_axis(self._holds, (self.words & np.uint64(4095)).astype(np.int64), self.words > 0, 1)
+        for holds, (_, words) in zip(self._holds, items):
+            holds[words & np.uint64(4095)] = True
         self.classes = []
         length_bits = np.minimum(np.frexp(self.lengths)[1], LONG_BITS)
         for bits in np.unique(length_bits).tolist():
@@ -92,9 +98,7 @@ class ItemIndex:
         # Item windows start at every word; documents' windows start a stride apart, at other words in each repetition.
         lengths = self.lengths[members]
         rows, offsets = np.repeat(members, lengths), ranges(np.zeros(len(members), np.int64), lengths)
-        width = self.words.shape[1] + size
-        flat = np.full((len(self.ids), width), _BEYOND)
-        flat[:, :self.words.shape[1]] = np.where(self.words > 0, self.words, _BEYOND)
+        starts = self.first[rows] + offsets
         # The share of edits goes up and down with the length, but the hardest length is among the five shortest.
         copied = np.minimum(lengths, TRIAL_WORDS)
         tried = np.stack([self._edited(i, n, stride, random) for n in np.unique(copied)[:5].tolist()
@@ -104,9 +108,8 @@ class ItemIndex:
             # Early steps outlive more edits than late ones; the first is always compared, to drop most walks at once.
             steps = np.concatenate([[0], np.sort(random.choice(np.arange(1, max(SAMPLES, size)), SAMPLES - 1, False))])
             filters = [np.zeros(1 << (16 * len(rows)).bit_length(), bool) for _ in steps]
-            starts = rows * width + offsets
             for n in range(1, SAMPLES + 1):
-                partial, _ = _walk_keys(flat.ravel(), starts, len(out.steps) + 1, steps[:n], None)
+                partial, _ = _walk_keys(self.words, starts, len(out.steps) + 1, steps[:n], None)
                 filters[n - 1][partial >> _shift(filters[n - 1])] = True
             order = np.argsort(partial, kind="stable")
             out.tables.append((partial[order], rows[order], offsets[order], filters))
@@ -118,7 +121,7 @@ class ItemIndex:
 
     def _edited(self, item: int, length: int, stride: int, random: np.random.Generator) -> np.ndarray:
         """The item's first words with as many random word edits as are allowed, after up to a stride of other words."""
-        words = self.words[item, :length].tolist()
+        words = self.words[self.first[item]:self.first[item] + length].tolist()
         for _ in range(int((1 - self.similarity) * length + 1e-9)):
             at, kind = int(random.integers(len(words))), int(random.integers(3))
             words[at:at + (kind != 0)] = [int(random.integers(1 << 62))] * (kind != 1)
@@ -149,9 +152,14 @@ class ItemIndex:
         slack = self.edits[hits[:, 0]] + 1
         # Guesses of an item's start that lie close together are checked at once.
         hits = np.unique(np.stack([text, hits[:, 0], hits[:, 1] // slack], 1), axis=0)
+        hits = hits[np.argsort(-self.lengths[hits[:, 1]], kind="stable")]
         best: dict[tuple[int, int], int] = {}
-        for at in range(0, len(hits), 4096):
-            text, item, near = hits[at:at + 4096].T
+        at = 0
+        while at < len(hits):
+            # The first hit's item is the longest of those that follow.
+            count = max(1, CELLS // int(self._reach(hits[at, 1])))
+            text, item, near = hits[at:at + count].T
+            at += count
             start = np.maximum(near * (self.edits[item] + 1) - self.edits[item] - 1, first[text])
             likely = self._shares_words(words, item, start, first[text + 1])
             text, item, start = text[likely], item[likely], start[likely]
@@ -176,8 +184,9 @@ class ItemIndex:
 
     def _distances(self, words: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The least edit distance of each item to any run of words that begins near its start."""
-        own, lengths = self.words[item], self.lengths[item]
-        place = np.arange(own.shape[1] + 1)
+        lengths = self.lengths[item]
+        place = np.arange(int(lengths.max(initial=0)) + 1)
+        own = self.words[np.minimum(self.first[item][:, None] + place[:-1], len(self.words) - 1)]
         rows = np.broadcast_to(place, (len(item), len(place))).astype(np.int64)
         best, who = lengths.copy(), np.arange(len(item))
         for ahead in range(int(self._reach(item).max(initial=0))):
@@ -191,23 +200,36 @@ class ItemIndex:
         return best
 
 
+def item_blocks(items: Iterable[Row], most_items: int, most_words: int) -> Iterator[list[Row]]:
+    """The items in order, in blocks of at most so many items and words; an item with more words has its own block."""
+    block, held = [], 0
+    for item in items:
+        words = sum(1 for _ in _WORD.finditer(item["text"]))
+        if block and (len(block) == most_items or held + words > most_words):
+            yield block
+            block, held = [], 0
+        block.append(item)
+        held += words
+    if block:
+        yield block
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.95,
-               block_items: int = 10_000) -> DataFrame:
+               block_items: int = 10_000, block_words: int = 1 << 18) -> DataFrame:
     """doc_id, item_id, edits and similarity of every benchmark item that a document contains.
 
     An item is contained if some run of the document's words is within
     ``1 - similarity`` word edits per item word.  Case and ASCII punctuation do
     not count.  Items of fewer than five words (null and empty ones included)
     prove nothing and are left out.  A null text contains nothing.  The
-    benchmark is the stated query set: it is gone through in blocks of
-    ``block_items`` items, each against all documents.
+    benchmark is the stated query set: it is gone through in blocks of up to
+    ``block_items`` items and ``block_words`` words, each against all documents.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text").collect()
+    items = benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text")
     lower = docs.select("doc_id", F.lower("text").alias("text"))
     found = spark.createDataFrame([], "doc_id long, item_id long, edits long, similarity double")
-    for at in range(0, len(items), block_items):
-        block = items[at:at + block_items]
+    for number, block in enumerate(item_blocks(items.toLocalIterator(), block_items, block_words)):
         shared = spark.sparkContext.broadcast(ItemIndex([r["item_id"] for r in block], [r["text"] for r in block], similarity, recall))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -222,5 +244,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
                              pa.array(edits), pa.array(1 - edits / index.lengths[item])], ["doc_id", "item_id", "edits", "similarity"])
 
         block_found = lower.mapInArrow(search, "doc_id long, item_id long, edits long, similarity double")
-        found = block_found if at == 0 else found.union(block_found)
+        found = block_found if number == 0 else found.union(block_found)
     return found

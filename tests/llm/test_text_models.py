@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -181,3 +182,20 @@ def test_edited_copies_of_every_length_are_found(length):
     text, item, _ = index.search(split.hash, split.first)
     assert (text == item).all()
     assert len(text) >= 0.92 * count
+
+
+def test_one_long_item_does_not_widen_the_others():
+    long = [f"l{i}" for i in range(8000)]
+    texts = [" ".join(f"i{i}w{j}" for j in range(8)) for i in range(2000)] + [" ".join(long)]
+    index = decontaminate.ItemIndex(list(range(len(texts))), texts)
+    assert len(pickle.dumps(index)) < 40 << 20
+    long[100:4000:10] = ["new"] * 390
+    split = split_words(text_bytes(pa.array(["x y " + " ".join(long), "none", "z " + texts[7]])), decontaminate.SEPARATORS)
+    assert [x.tolist() for x in index.search(split.hash, split.first)] == [[0, 2], [2000, 7], [390, 0]]
+
+
+def test_item_blocks_are_bounded_by_words_and_items():
+    items = [{"text": "a-b. " * n} for n in (1, 2, 9, 1, 1, 1, 1, 0)]
+    blocks = list(decontaminate.item_blocks(items, most_items=3, most_words=8))
+    assert [x for block in blocks for x in block] == items
+    assert [len(block) for block in blocks] == [2, 1, 3, 2]
