@@ -199,12 +199,12 @@ def replay_deliveries_incremental(spark: SparkSession, source_dir: str) -> DataF
 
 def incremental_neighbourhood_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The neighbourhood dimension after the weekly replay."""
-    return inc.first_seen_members(read_source(spark, source_dir, SURVEY), sv.DIM_NEIGHBOURHOOD)
+    return inc.replay_dimension(fresh_warehouse(spark, "neighbourhoods"), read_source(spark, source_dir, SURVEY), sv.DIM_NEIGHBOURHOOD)
 
 
 def incremental_store_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The store dimension after the weekly replay."""
-    return inc.first_seen_members(read_source(spark, source_dir, SURVEY), sv.DIM_STORE)
+    return inc.replay_dimension(fresh_warehouse(spark, "stores"), read_source(spark, source_dir, SURVEY), sv.DIM_STORE)
 
 
 def dimension_growth_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:

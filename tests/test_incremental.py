@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.jobs.reference_sql import reference_sql
 from shelfstar.plans import incremental as inc
+from shelfstar.plans import survey as sv
 from shelfstar.plans.survey import STAGED_SURVEY_SCHEMA
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.streaming import daily_prices, deliveries
@@ -155,3 +156,12 @@ def test_batch_labels_come_from_file_names(spark):
     df = spark.createDataFrame([("pesquisa_x_20190107.csv",), ("pesquisa_y_20181231.csv",)], "src_file string")
     assert inc.delivery_weeks(df) == ["20181231", "20190107"]
     assert dt.datetime.strptime(inc.delivery_weeks(df)[0], "%Y%m%d").date() == dt.date(2018, 12, 31)
+
+
+def test_single_dimensions_are_loaded_week_by_week(spark, source, tmp_path):
+    lines, _ = read_lines(spark, source)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for spec in (sv.DIM_NEIGHBOURHOOD, sv.DIM_STORE):
+        loaded = inc.replay_dimension(wh, lines, spec)
+        assert len({batch[1] for batch in wh.table(spec.name).batches()}) > 1
+        assert_same_rows(spark_rows(loaded), spark_rows(inc.first_seen_members(lines, spec)), spec.name)
