@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, interpolation, language_id, mixing, simhash, token_files, token_lengths, url_filter, warc
+from shelfstar.llm import (byte_pairs, decontaminate, fill_in_middle, importance, interpolation, language_id, mixing, simhash,
+                           token_files, token_lengths, url_filter, warc)
 from shelfstar.llm.neighbour_edits import compare_with_edits
 from shelfstar.workspace import new_run_dir
 
@@ -28,6 +29,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """File of the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from its doc_id as text."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -91,3 +97,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL rules allow or block each page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of the output and of the text rebuilt from it."""
+    rows = fill_in_middle.with_restored(fill_in_middle.fill_in_middle(_table(spark, folder, "documents")))
+    digests = [F.sha2(F.col(c).cast("binary"), 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def byte_pair_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-pair tokens, with digests of the ids and of the text decoded from them."""
+    rows = byte_pairs.encode_texts(_table(spark, folder, "documents"), byte_tokenizer(), decode=True)
+    return rows.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
