@@ -66,9 +66,11 @@ class BytePairs:
         self._shorter = array("i", (next((known[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in known), -1) for t in tokens))
         self._size_of, self._shorter_than = np.array(self._sizes, np.int64), np.array(self._shorter, np.int64)
         self._compatible = PairTable(content["model"]["merges"], vocabulary)
+        # Every byte is a token too; the automaton need not find those.
+        self._single = np.array([known[bytes([i])] for i in range(256)])
         self._matches = ahocorasick.Automaton()
         for token, i in known.items():
-            if token != GAP:
+            if len(token) > 1:
                 self._matches.add_word(token.decode("latin-1"), i)
         self._matches.make_automaton()
         for token, i in self.special.items():
@@ -158,7 +160,7 @@ class BytePairs:
         ends = np.cumsum([len(piece) + 1 for piece in pieces]) - 1
         starts = np.concatenate([[0], ends[:-1] + 1])
         found = np.fromiter(chain.from_iterable(self._matches.iter(data.decode("latin-1"))), np.int64).reshape(-1, 2)
-        longest = np.full(len(data) + 1, -1)
+        longest = self._single[np.frombuffer(data + GAP, np.uint8)]
         longest[found[:, 0] + 1 - sizes[found[:, 1]]] = found[:, 1]  # of one place's matches the longest ends last
         # What comes before a place has one encoding only, so its last token can be kept by place.
         is_open, last = np.ones(len(data) + 1, bool), np.zeros(len(data) + 1, np.int64)
@@ -197,7 +199,7 @@ class BytePairs:
     def search(self, piece: bytes) -> array:
         """The ids of a piece: the longest match at each place, or a shorter one, or a step back, until all neighbours are compatible."""
         sizes, shorter, apart = self._sizes, self._shorter, self._compatible.apart
-        longest, size = array("i", [-1]) * len(piece), len(piece)
+        longest, size = array("i", self._single[np.frombuffer(piece, np.uint8)].astype("i").tobytes()), len(piece)
         for end, token in self._matches.iter(piece.decode("latin-1")):
             longest[end + 1 - sizes[token]] = token
         is_open = bytearray(b"\1") * (size + 1)

@@ -20,18 +20,21 @@ from shelfstar.llm.text import ranges
 MARK = b"\x01"
 #: Words of small Latin letters, accents included, in UTF-8.
 LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
+LOWER = {upper: upper + 32 for upper in range(65, 91)}
 #: ASCII punctuation other than the apostrophe.
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 #: Words whose ids are laid end to end at once.
 SLICE_WORDS = 1 << 19
 #: Bytes of text to encode at once: a word that comes again in them is looked up once.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 22
+#: Words that a worker remembers between batches, about 200 bytes each.
+MOST_WORDS = 300_000
 
 
 class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = MOST_WORDS):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -41,6 +44,7 @@ class WordEncoder:
         self._older: dict[bytes, bytes] = {}
         self._mark, = self._encode(MARK)
         self._plain = Tokenizer(self._tokenizer.model)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._direct = self._letters()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +65,7 @@ class WordEncoder:
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct words end to end, how many each has, the texts' words as places among them, and the texts' bounds in ids."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        split = pc.ascii_split_whitespace(self._lowered(pc.fill_null(texts, "")))
         edges = split.offsets.to_numpy()
         found = split.flatten().dictionary_encode()
         own = self._lookup(found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
@@ -71,10 +75,19 @@ class WordEncoder:
         np.cumsum(sizes[words], out=before[1:])
         return np.frombuffer(b"".join(own), "<u4"), sizes, words, before[edges - edges[0]]
 
+    def _lowered(self, texts: pa.Array) -> pa.Array:
+        """The texts with A-Z as a-z, except in what only then would become a special token."""
+        lower = pc.ascii_lower(texts)
+        for special in self._special:
+            held = pc.match_substring(lower, special)
+            if pc.any(held).as_py():
+                part = re.compile(f"({re.escape(special)})", re.IGNORECASE | re.ASCII)
+                own = ["".join(x if i % 2 else x.translate(LOWER) for i, x in enumerate(part.split(text))) for text in texts.filter(held).to_pylist()]
+                lower = pc.replace_with_mask(lower, held, pa.array(own, lower.type))
+        return lower
+
     def _lookup(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word.  Of the words remembered, those not met for long are forgotten."""
-        if len(self._ids) > self._most // 2:
-            self._ids, self._older = {}, self._ids
         known, older = self._ids, self._older
         own = list(map(known.get, words))
         if None in own:
@@ -84,6 +97,8 @@ class WordEncoder:
             self._learn([w for w in missing if w not in known])
             for i, word in zip(places, missing):
                 own[i] = known[word]
+        if len(known) > self._most // 2:
+            self._ids, self._older = {}, known if len(known) <= self._most else {}
         return own
 
     def _learn(self, words: list[bytes]) -> None:
@@ -150,7 +165,7 @@ class WordEncoder:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4")
 
 
-def word_encoder(path: str, most_words: int = 500_000) -> WordEncoder:
+def word_encoder(path: str, most_words: int = MOST_WORDS) -> WordEncoder:
     """This process's encoder for the file, made once."""
     key = (path, most_words)
     if key not in _shared:

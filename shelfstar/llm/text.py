@@ -54,7 +54,6 @@ def bounded(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES
         start = end
 
 
-@lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
@@ -65,6 +64,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(1)
+def _slice_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(SLICE_BYTES)
+
+
 @lru_cache(8)
 def _tables(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     values = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -99,12 +103,18 @@ def split_words(texts: Bytes, separators: bytes = WHITE_SPACE) -> Words:
     opens[edges] = word[edges]
     closes[edges[1:] - 1] = word[edges[1:] - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    size = 1 << max(20, int(len(data) - 1).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers[:len(data)], out=sums[1:])
-    found = mixed((sums[end] - sums[start]) * inverses[start])
-    return Words(start, end, found, np.searchsorted(start, offsets))
+    found, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        # A long text takes many rounds, so that the arrays stay small; only a longer word needs more.
+        to = max(at + 1, int(np.searchsorted(end, start[at] + SLICE_BYTES, "right")))
+        begin = start[at]
+        part = values[data[begin:end[to - 1]]]
+        powers, inverses = _slice_powers() if len(part) <= SLICE_BYTES else _powers(len(part))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers[:len(part)], out=sums[1:])
+        found[at:to] = (sums[end[at:to] - begin] - sums[start[at:to] - begin]) * inverses[start[at:to] - begin]
+        at = to
+    return Words(start, end, mixed(found), np.searchsorted(start, offsets))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

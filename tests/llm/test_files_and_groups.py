@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from shelfstar.llm import components, mixing, piecewise_hash, simhash, token_files, token_lengths, url_filter, warc
+from shelfstar.llm import components, jobs, mixing, piecewise_hash, simhash, text, token_files, token_lengths, url_filter, warc
 from shelfstar.llm.encoding import WordEncoder
 from shelfstar.llm.neighbour_edits import compare_with_edits
 from shelfstar.llm.sql import LENGTH_HISTOGRAM, URL_VERDICTS
@@ -249,3 +249,25 @@ def test_url_verdicts_match_sql(spark):
     assert sorted(map(tuple, found.collect())) == connection.sql(URL_VERDICTS).fetchall()
     assert {r.verdict for r in url_filter.judge_urls(pages, table.where("false"), default="block").collect()} == {"block"}
     assert url_filter.judge_urls(pages.where("false"), table).count() == 0
+
+
+def test_special_tokens_keep_their_spelling_and_memory_is_bounded():
+    from tokenizers import Tokenizer
+    from shelfstar.llm.encoding import WordEncoder
+    path = jobs.word_tokenizer()
+    library, own = Tokenizer.from_file(path), WordEncoder(path, most_words=20)
+    texts = ["a <|EndOfText|> b", "<|endoftext|>", "X<|ENDOFTEXT|>y Foo", "Bar <|StartOfText|><|startoftext|>", None, " ".join(f"word{i}" for i in range(90))]
+    for _ in range(3):
+        ids, bounds = own.encode(pa.array(texts))
+        assert len(own._ids) + len(own._older) <= 30
+        for own_text, a, b in zip(texts, bounds, bounds[1:]):
+            assert ids[a:b].tolist() == library.encode(own_text or "", add_special_tokens=False).ids
+
+
+def test_long_texts_are_hashed_like_short_ones(monkeypatch):
+    texts = pa.array(["one two " * 50 + "a" * 300 + " three", None, "two"])
+    whole = text.split_words(text.text_bytes(texts))
+    text._slice_powers.cache_clear()
+    monkeypatch.setattr(text, "SLICE_BYTES", 16)
+    assert (text.split_words(text.text_bytes(texts)).hash == whole.hash).all()
+    text._slice_powers.cache_clear()
