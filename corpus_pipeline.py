@@ -4,54 +4,73 @@ Each stage takes (spark, docs, folder) and returns the documents that it keeps,
 with their columns as they were; the last one returns where each kept
 document's token ids lie.  ``run`` writes every stage's result as Parquet and
 reads it again for the next one, so a lost executor repeats one stage at most.
+
+A stage decides by a row's doc_id and text together: rows that share a doc_id
+but not the text, or have none, are judged apart.  Equal rows count as near
+duplicates, so one stays.  A null text has no letters and goes.  A table without
+rows gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm import decontaminate, jobs, language_id, mixing, simhash, token_files
 from shelfstar.workspace import new_run_dir
 
 
-def _without_or_only(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """``docs`` with (left_semi) or without (left_anti) the doc_ids in ``keys``; null equals null."""
-    keys = keys.select(F.col("doc_id").alias("_doc_id")).distinct()
-    return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_doc_id"]), how)
+def _row_key() -> Column:
+    """Tells rows apart by doc_id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with each row's key in place of its doc_id."""
+    return docs.withColumn("doc_id", _row_key())
+
+
+def _by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (left_semi) or without (left_anti) the rows whose keys are the doc_ids in ``keys``."""
+    keys = keys.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(keys, _row_key() == F.col("_key"), how)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in which a language is recognised; those without text or letters go."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs))
-    return _without_or_only(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED), "left_anti")
+    """Documents in which a language is recognised; those without text or letters go.
+
+    Without any ``lang`` value there is no language to recognise, and all documents with letters stay."""
+    model = language_id.learn_languages(docs)
+    found = language_id.identify_languages(_keyed(docs), model)
+    kept = _by_key(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED), "left_anti")
+    return kept if docs.where("lang is not null").take(1) else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id, one row of it if rows repeat."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, radius=2)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("n")).checkpoint()
-    once = _without_or_only(docs, kept.where("n = 1"), "left_semi")
+    """One document of each near-duplicate group, one row of it if rows repeat."""
+    groups = simhash.near_duplicate_groups(_keyed(docs), shingle=3, radius=2)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")).checkpoint()
+    once = _by_key(docs, kept.where("n = 1"), "left_semi")
     repeated = kept.where("n > 1")
     if repeated.isEmpty():
         return once
-    return once.union(_without_or_only(docs, repeated, "left_semi").dropDuplicates(["doc_id"]))
+    return once.union(_by_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no item of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without_or_only(docs, decontaminate.find_leaks(docs, benchmark), "left_anti")
+    return _by_key(docs, decontaminate.find_leaks(_keyed(docs), benchmark), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it: its words taken over its size, rounded by a seeded draw."""
-    mixed = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(
+    mixed = mixing.mix_sources(_keyed(docs)).where("taken > 0").groupBy("doc_id").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken"))
     share = F.col("taken") / F.col("size")
     draw = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
-    copies = mixed.select(F.col("doc_id").alias("_doc_id"), F.floor(share + draw).cast("int").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_doc_id"]))
+    copies = mixed.select(F.col("doc_id").alias("_key"), F.floor(share + draw).cast("int").alias("_copies")).where("_copies > 0")
+    joined = docs.join(copies, _row_key() == F.col("_key"))
     return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
 
 
