@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.jobs.common import (source_state, CATALOGUE, EXPORT, SURVEY, fresh_warehouse, read_source,
-                                   refreshed_warehouse)
+                                   refresh_from, refreshed_warehouse)
 from shelfstar.plans import incremental as inc
 from shelfstar.plans import quality as qa
 from shelfstar.plans import survey as sv
@@ -221,7 +221,23 @@ def two_batch_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     catalogue = wh.stage_catalogue(catalogue_lines)
     inc.load_batch(wh, lines.where(week < HALF_YEAR_SPLIT), catalogue, "first-half")
     _, second = inc.load_batch(wh, lines.where(week >= HALF_YEAR_SPLIT), catalogue, "second-half")
-    return inc.published_rows(wh, second).select(*FACT_WITHOUT_LOAD_TIME)
+    return wh.batch_rows(second.published).select(*FACT_WITHOUT_LOAD_TIME)
+
+
+def backfill_late_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows added for the lines that the weekly loads skipped because they were dated up to the watermark."""
+    wh, _ = _replayed(spark, source_dir)
+    lines = read_source(spark, source_dir, SURVEY)
+    added = CACHE.get_or_build(spark, ("backfill", wh.root), lambda: wh.load_missing_lines(lines, "late"))
+    return wh.batch_rows(added.published).select(*FACT_WITHOUT_LOAD_TIME)
+
+
+def extend_calendar_and_repair_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact table once the calendar covers all surveyed years and every fact has its day's key."""
+    wh = refresh_from(spark, source_dir)
+    wh.extend_calendar()
+    wh.repair_dates()
+    return wh.read("f_pesquisa").select(*FACT_WITHOUT_LOAD_TIME)
 
 
 class _Stop(Exception):

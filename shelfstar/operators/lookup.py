@@ -28,20 +28,6 @@ def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
-def sized_broadcasts(frames: Sequence[DataFrame], max_rows: int | None = None) -> list[DataFrame]:
-    """:func:`sized_broadcast` for several frames, counted in one Spark job."""
-    if not frames:
-        return []
-    limit = max_rows if max_rows is not None else broadcast_limit(frames[0].sparkSession)
-    parts = [df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, df in enumerate(frames)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    sizes = {r["i"]: r["n"] for r in union.collect()}
-    return [F.broadcast(df) if sizes[i] <= limit else df for i, df in enumerate(frames)]
-
-
 def lookup_key(facts: DataFrame, key_map: DataFrame, on: Sequence[str], key: str,
                fallback: int, max_rows: int | None = None, checked: bool = False) -> DataFrame:
     """Left-join ``key_map`` (natural key columns + ``key``) and fill misses.

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, IntegerType,
+from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from shelfstar.functions import calendar as cal
@@ -41,7 +41,6 @@ INTEGER_COLUMNS = [c for c in REQUIRED_COLUMNS if c != "DATA_PESQUISA"]
 
 NOT_REPORTED = "Não informado"     # default neighbourhood name
 DEFAULT_CITY = "CURITIBA"          # default city
-UNKNOWN_LABEL = "Desconhecido"
 NO_WATERMARK = dt.date(1900, 1, 1)  # watermark of an empty fact table; sentinel calendar date
 CALENDAR_START = dt.date(2019, 1, 1)
 CALENDAR_END = dt.date(2019, 12, 31)
@@ -79,17 +78,10 @@ F_PESQUISA = _schema(("sk_data", LongType()), ("sk_produto", LongType()), ("sk_b
                      ("sk_estabelecimento", LongType()), ("sk_unidade_medida", LongType()),
                      ("sk_embalagem", LongType()), ("dt_pesquisa", DateType()),
                      ("vl_preco_pesquisado", PRICE_TYPE), ("dt_carga", TimestampNTZType()))
+# Stored with each fact row, but not part of the table: the delivered line that it came from.
+FACT_PROVENANCE = _schema(("src_file", StringType()), ("src_line", LongType()))
 FACT_KEYS = ["sk_data", "sk_produto", "sk_bairro", "sk_estabelecimento", "sk_unidade_medida", "sk_embalagem"]
 
-TYPED_OBSERVATION_SCHEMA = _schema(
-    ("src_file", StringType()), ("src_line", LongType()), ("dt_pesquisa", DateType()),
-    ("vl_preco_pesquisado", PRICE_TYPE), ("cd_produto", LongType()), ("cd_bairro", LongType()),
-    ("ds_bairro", StringType()), ("no_cidade", StringType()), ("cd_rede", LongType()),
-    ("cd_filial", LongType()), ("cd_embalagem", LongType()), ("cd_unidade_medida", LongType()))
-TYPED_CATALOGUE_SCHEMA = _schema(("src_line", LongType()), ("cd_produto", LongType()),
-                                 ("ds_produto", StringType()), ("ds_categoria", StringType()),
-                                 ("qtd_medida", DoubleType()), ("is_kept", BooleanType()))
-
 
 # ---------------------------------------------------------------------------
 # Cleansing

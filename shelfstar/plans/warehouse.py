@@ -15,19 +15,22 @@ exists, its largest key, and the latest loaded survey date.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstar.functions import cleanse as cl
 from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMembers, count_new_members,
-                                           lookup_map, natural_keys, new_members, stored_extent, write_all_members)
+                                           load_dimension, lookup_map, natural_keys, new_members, stored_extent, write_all_members)
 from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
-from shelfstar.sources.storage import Table
+from shelfstar.sources.storage import RESTATED, Table
+
+log = logging.getLogger(__name__)
 
 STAR_DIMENSIONS = [sv.DIM_DATE, sv.DIM_NEIGHBOURHOOD, sv.DIM_PACKAGING, sv.DIM_STORE,
                    sv.DIM_PRODUCT, sv.DIM_UNIT]
@@ -57,6 +60,13 @@ class FactLoad:
     published: str | None = None
 
 
+@dataclass
+class MissingLoad:
+    """Rows added for each survey month, and the batch that holds them."""
+    months: dict[str, int]
+    published: str | None
+
+
 @dataclass
 class RefreshResult:
     dimensions: dict[str, DimensionLoad] = field(default_factory=dict)
@@ -107,7 +117,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name == "f_pesquisa":
             return Table(self.spark, f"{self.root}/f_pesquisa", sv.F_PESQUISA, partition_cols=("month",),
-                         before_publish=self.before_publish)
+                         before_publish=self.before_publish, provenance=sv.FACT_PROVENANCE)
         if name == "stg_survey":
             return Table(self.spark, f"{self.root}/stage/stg_survey", sv.STAGED_SURVEY_SCHEMA)
         if name == "stg_catalogue":
@@ -171,7 +181,8 @@ class Warehouse:
         """Replace the survey staging table with ``lines`` (text columns).
 
         With ``check`` the load's format rules are counted while the lines
-        are written (no second pass) and a breach fails the load."""
+        are written (no second pass); a breach fails the load and leaves the
+        staging table as it was."""
         return self._stage("stg_survey", lines, sv.STAGED_SURVEY_SCHEMA, check)
 
     def stage_catalogue(self, lines: DataFrame) -> DataFrame:
@@ -186,25 +197,17 @@ class Warehouse:
             obs = Observation(f"rules_{name}")
             rows = rows.observe(obs, *[F.count_if(cond).alias(f"c{i}") for i, (_, cond) in enumerate(checks)])
         table = self.table(name)
-        table.replace(rows)
+        pending = table.stage_write(rows)
         if obs is not None:
             counts = obs.get
             bad = [(lab, counts[f"c{i}"]) for i, (lab, _) in enumerate(checks) if counts[f"c{i}"]]
             if bad:
+                table.discard(pending)
                 detail = ", ".join(f"{c} {r}: {n}" for (c, r), n in bad)
                 raise StagedDataError(f"staged survey lines break the load rules ({detail})")
+        table.publish_version(pending)
         return table.read()
 
-    # -- checks ------------------------------------------------------------
-    def check_staged_survey(self, staged: DataFrame) -> None:
-        """Fail when a required value is missing or a code or date is malformed."""
-        from shelfstar.plans.quality import staged_survey_violations
-        bad = staged_survey_violations(staged).where(
-            (F.col("rule") != "price") & (F.col("violations") > 0)).collect()
-        if bad:
-            detail = ", ".join(f"{r['column_name']} {r['rule']}: {r['violations']}" for r in bad)
-            raise StagedDataError(f"staged survey lines break the load rules ({detail})")
-
     # -- dimensions --------------------------------------------------------
     def load_dimensions(self, staged: DataFrame, catalogue: DataFrame, label: str = "load",
                         calendar: tuple[dt.date, dt.date] = (sv.CALENDAR_START, sv.CALENDAR_END)
@@ -261,7 +264,7 @@ class Warehouse:
         Every lookup is a left join to a one-row-per-natural-key map, so no
         observation is lost or duplicated; misses take the unknown member."""
         self.refresh_dimension_states([spec.name for spec in sv.DIMENSIONS])
-        facts = typed.select("dt_pesquisa", "vl_preco_pesquisado", "cd_produto", "cd_bairro",
+        facts = typed.select("src_file", "src_line", "dt_pesquisa", "vl_preco_pesquisado", "cd_produto", "cd_bairro",
                              "cd_rede", "cd_filial", "cd_embalagem", "cd_unidade_medida")
         lookups = [(sv.DIM_DATE, ["dt_pesquisa"]), (sv.DIM_PRODUCT, ["cd_produto"]),
                    (sv.DIM_NEIGHBOURHOOD, ["cd_bairro"]), (sv.DIM_STORE, ["cd_rede", "cd_filial"]),
@@ -271,36 +274,92 @@ class Warehouse:
         return facts
 
     def load_facts(self, staged: DataFrame, label: str = "load",
-                   load_ts: dt.datetime | None = None) -> FactLoad:
-        """Append observations dated after the watermark, all at once or not at all."""
-        wm = self.high_watermark()
-        load_ts = load_ts or dt.datetime.now()
+                   load_ts: dt.datetime | None = None, after: dt.date | None = None) -> FactLoad:
+        """Append observations dated after the watermark, all at once or not at all.
+
+        ``after`` takes the watermark's place; ``load_ts`` is stored as it is,
+        whatever the session's time zone.  Nothing is written if nothing is new."""
+        wm = self.high_watermark() if after is None else after
         typed = sv.typed_observations(staged)
         newer = F.col("dt_pesquisa") > F.lit(wm)
-        obs = Observation("fact_load")
-        typed = typed.observe(obs, F.count(F.lit(1)).alias("staged"),
-                              F.count_if(newer).alias("loaded"),
-                              F.max(F.when(newer, F.col("dt_pesquisa"))).alias("max_loaded"))
-        facts = self.resolve_keys(typed.where(newer))
-        facts = facts.select(*sv.FACT_KEYS, "dt_pesquisa", "vl_preco_pesquisado",
-                             F.lit(load_ts).cast("timestamp_ntz").alias("dt_carga"),
-                             F.date_format("dt_pesquisa", "yyyy-MM").alias("month"))
+        extent = typed.agg(F.count(F.lit(1)).alias("staged"), F.count_if(newer).alias("loaded"), F.max("dt_pesquisa").alias("latest")).first()
+        loaded, skipped = extent["loaded"], extent["staged"] - extent["loaded"]
+        log.info("%s: %d of %d staged rows are dated up to %s and skipped", label, skipped, extent["staged"], wm)
+        if not loaded:
+            return FactLoad(extent["staged"], 0, skipped, wm, wm)
         table = self.table("f_pesquisa")
-        pending = table.stage_write(facts)
-        metrics = obs.get
-        loaded = int(metrics["loaded"])
-        published = None
-        if loaded:
-            published = table.publish_batch(pending, label)
-        else:
-            table.discard(pending)
-        after = metrics["max_loaded"] if loaded else wm
-        batches = tuple(table.batches())
-        if loaded and self._watermark and len(batches) == len(self._watermark[0]) + 1:
+        before = tuple(table.batches())
+        published = table.append(self._fact_rows(typed.where(newer), load_ts), label)
+        batches, latest = tuple(table.batches()), max(extent["latest"], wm)
+        if self._watermark and self._watermark[0] == before and len(batches) == len(before) + 1:
             # Nobody else has published since the watermark was read.
-            self._watermark = batches, max(after, wm)
-        return FactLoad(int(metrics["staged"]), loaded, int(metrics["staged"]) - loaded, wm,
-                        max(after, wm), published)
+            self._watermark = batches, max(latest, self._watermark[1])
+        return FactLoad(extent["staged"], loaded, skipped, wm, latest, published)
+
+    def _fact_rows(self, typed: DataFrame, load_ts: dt.datetime | None) -> DataFrame:
+        """Typed observations as the fact table stores them."""
+        loaded_at = (load_ts or dt.datetime.now()).replace(tzinfo=None).isoformat(sep=" ")
+        return self.resolve_keys(typed).select(
+            *sv.FACT_KEYS, "dt_pesquisa", "vl_preco_pesquisado", F.lit(loaded_at).cast("timestamp_ntz").alias("dt_carga"),
+            *sv.FACT_PROVENANCE.names, F.date_format("dt_pesquisa", "yyyy-MM").alias("month"))
+
+    def load_missing_lines(self, lines: DataFrame, label: str = "missing", load_ts: dt.datetime | None = None,
+                           copies: bool = True) -> MissingLoad:
+        """Append the delivered lines that the fact table lacks, however late their date.
+
+        A line is known by its file and line number.  With ``copies`` the fact
+        table gets as many rows of a line as ``lines`` has, so a file delivered
+        twice counts twice; otherwise each line counts once.  All rows are
+        published together, and a rerun finds nothing missing."""
+        table = self.table("f_pesquisa")
+        stored = (table.read_partitions("true", with_provenance=True).groupBy(*sv.FACT_PROVENANCE.names).agg(F.count(F.lit(1)).alias("_stored"))
+                  .withColumnsRenamed({name: f"_{name}" for name in sv.FACT_PROVENANCE.names}))
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in sv.FACT_PROVENANCE.names]
+        copy = F.row_number().over(Window.partitionBy(*sv.FACT_PROVENANCE.names).orderBy("dt_pesquisa", "vl_preco_pesquisado"))
+        typed = sv.typed_observations(staged_form(lines, sv.STAGED_SURVEY_SCHEMA)).withColumn("_copy", copy)
+        if not copies:
+            typed = typed.where("_copy = 1")
+        missing = typed.join(stored, same, "left").where(F.col("_copy") > F.coalesce("_stored", F.lit(0)))
+        counts = Observation()
+        pending = table.stage_write(self._fact_rows(missing, load_ts).observe(counts, F.count(F.lit(1)).alias("rows")))
+        if not counts.get["rows"]:
+            table.discard(pending)
+            return MissingLoad({}, None)
+        published = table.publish_batch(pending, label)
+        months = self.batch_rows(published).groupBy(F.date_format("dt_pesquisa", "yyyy-MM").alias("month")).count().orderBy("month").collect()
+        for month, n in months:
+            log.info("%s: %d missing lines added for %s", label, n, month)
+        return MissingLoad({month: n for month, n in months}, published)
+
+    def batch_rows(self, published: str | None) -> DataFrame:
+        """The fact rows that one load published (none if it published nothing)."""
+        name = published.rsplit("batch=", 1)[1] if published else ""
+        return self.table("f_pesquisa").read_partitions(F.col("batch") == name)
+
+    # -- repairs -------------------------------------------------------------
+    def extend_calendar(self, label: str = "calendar") -> DimensionLoad:
+        """Add the missing days of all years from the first to the last survey date in the fact table."""
+        extent = self.read("f_pesquisa").agg(F.min("dt_pesquisa").alias("first"), F.max("dt_pesquisa").alias("last")).first()
+        if extent["first"] is None:
+            return DimensionLoad(sv.DIM_DATE.name, 0, False)
+        days = sv.calendar_members(self.spark, dt.date(extent["first"].year, 1, 1), dt.date(extent["last"].year, 12, 31))
+        return load_dimension(self.spark, self.table(sv.DIM_DATE.name), sv.DIM_DATE, days, label)
+
+    def repair_dates(self, label: str = "dates") -> list[str]:
+        """Give facts under the unknown date the key of their day, where the calendar now has it.
+
+        Only months with such facts are written again, all in one batch that
+        takes their place at once.  Returns those months."""
+        table, key = self.table("f_pesquisa"), sv.DIM_DATE.key
+        days = self.lookup(sv.DIM_DATE, ["dt_pesquisa"]).withColumnRenamed(key, "_day")
+        stored = table.read_partitions("true", with_batch=True, with_provenance=True)
+        wrong = stored.where(F.col(key) == UNKNOWN_KEY).select("month", "dt_pesquisa").distinct().join(days, "dt_pesquisa")
+        months = sorted(row["month"] for row in wrong.select("month").distinct().collect())
+        if months:
+            repaired = F.when(F.col(key) == UNKNOWN_KEY, F.coalesce("_day", key)).otherwise(F.col(key))
+            rows = stored.where(F.col("month").isin(months)).join(days, "dt_pesquisa", "left").withColumn(key, repaired)
+            table.append(rows, RESTATED + label)
+        return months
 
     # -- whole refresh -----------------------------------------------------
     def refresh(self, survey_lines: DataFrame, catalogue_lines: DataFrame, label: str = "load",

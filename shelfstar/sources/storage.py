@@ -4,6 +4,9 @@ Tables are folders of Parquet files that are only ever added to, never
 rewritten in place:
 
 * an *append* table holds one ``batch=<seq>-<label>`` folder per load;
+* a partitioned append table can also *restate* partitions: a batch whose label
+  starts with ``restated-`` stands for everything that earlier batches hold of
+  its partitions, so stored rows change all together with one rename;
 * a *replace* table holds one ``version=<seq>`` folder per run, and readers
   see only the newest one, so a new version replaces the table as a whole.
 
@@ -21,11 +24,12 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _BATCH_RE = re.compile(r"^batch=(\d+)-(.*)$")
 _VERSION_RE = re.compile(r"^version=(\d+)$")
+RESTATED = "restated-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,11 +38,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is absent)."""
     fs, hpath = _fs(spark, path)
@@ -58,11 +57,6 @@ def files_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     return count, size, latest
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
-    fs.mkdirs(hpath)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs(spark, src)
     jvm = spark._jvm
@@ -110,10 +104,12 @@ class Table:
     """One warehouse table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 partition_cols: tuple[str, ...] = (), before_publish=None):
+                 partition_cols: tuple[str, ...] = (), before_publish=None, provenance: StructType = StructType()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        # Stored with every row, but read only on request.
+        self.provenance = provenance
         self.partition_cols = partition_cols
         # Called with (table root, label) just before a batch is published;
         # lets an operator pause or a test stop a load at that point.
@@ -148,43 +144,48 @@ class Table:
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
+    def _folders(self) -> list[str]:
+        """Folders with all current rows, without the partitions that a later batch restates."""
+        batches = self.batches()
+        if not any(label.startswith(RESTATED) for _, label, _ in batches):
+            return [name for _, _, name in batches]
+        restated, out = set(), []
+        for _, label, name in reversed(batches):
+            parts = [part for part in list_children(self.spark, f"{self.root}/{name}") if "=" in part]
+            out += [f"{name}/{part}" for part in parts if part not in restated]
+            if label.startswith(RESTATED):
+                restated |= set(parts)
+        return out[::-1]
+
     def read(self) -> DataFrame:
         """All published rows with the declared columns, or an empty frame."""
-        cols = [f.name for f in self.schema.fields]
-        batches = self.batches()
-        if batches:
-            paths = [f"{self.root}/{n}" for _, _, n in batches
-                     if has_parquet(self.spark, f"{self.root}/{n}")]
-            if not paths:
-                return self._empty()
-            read_schema = StructType(self.schema.fields + [
-                f for f in _string_fields(("batch",) + self.partition_cols)])
-            df = (self.spark.read.schema(read_schema).option("basePath", self.root)
-                  .parquet(*paths))
-            return df.select(*cols)
+        if self.batches():
+            return self.read_partitions("true")
         versions = self.versions()
         if versions:
             path = f"{self.root}/{versions[-1][1]}"
             if not has_parquet(self.spark, path):
                 return self._empty()
             read_schema = StructType(self.schema.fields + _string_fields(self.partition_cols))
+            cols = [f.name for f in self.schema.fields]
             return self.spark.read.schema(read_schema).option("basePath", path).parquet(path).select(*cols)
         return self._empty()
 
-    def read_partitions(self, where: str, with_batch: bool = False) -> DataFrame:
+    def read_partitions(self, where: str | Column, with_batch: bool = False, with_provenance: bool = False) -> DataFrame:
         """Rows of the partitions matching a predicate on partition columns.
 
         The predicate only names partition columns, so Spark prunes whole
         folders before reading a single file.  ``with_batch`` keeps the batch
-        folder name as a ``batch`` column."""
-        cols = [f.name for f in self.schema.fields] + (["batch"] if with_batch else [])
-        batches = self.batches()
-        if not batches:
-            return self._empty()
-        read_schema = StructType(self.schema.fields + _string_fields(("batch",) + self.partition_cols))
-        paths = [f"{self.root}/{n}" for _, _, n in batches]
-        df = self.spark.read.schema(read_schema).option("basePath", self.root).parquet(*paths)
-        return df.where(where).select(*cols)
+        folder name and the partition columns, ``with_provenance`` where each
+        row came from."""
+        stored = self.schema.fields + (self.provenance.fields if with_provenance else [])
+        folders = _string_fields(("batch",) + self.partition_cols)
+        wanted = StructType(stored + (folders if with_batch else []))
+        paths = [f"{self.root}/{name}" for name in self._folders() if has_parquet(self.spark, f"{self.root}/{name}")]
+        if not paths:
+            return self.spark.createDataFrame([], wanted)
+        df = self.spark.read.schema(StructType(stored + folders)).option("basePath", self.root).parquet(*paths)
+        return df.where(where).select(*wanted.names)
 
     def partition_values(self, column: str) -> list[str]:
         """Distinct values of a partition column, from folder names only."""
@@ -200,8 +201,8 @@ class Table:
         return f"{self.root}/_pending/{uuid.uuid4().hex}"
 
     def _conform(self, df: DataFrame) -> DataFrame:
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields]
-                         + [df[c] for c in self.partition_cols])
+        fields = self.schema.fields + self.provenance.fields
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in fields] + [df[c] for c in self.partition_cols])
 
     def stage_write(self, df: DataFrame) -> str:
         """Write rows to a new pending folder and return it (nothing published)."""
@@ -225,7 +226,9 @@ class Table:
 
     def replace(self, df: DataFrame) -> str:
         """Publish ``df`` as the table's new current version."""
-        pending = self.stage_write(df)
+        return self.publish_version(self.stage_write(df))
+
+    def publish_version(self, pending: str) -> str:
         versions = self.versions()
         seq = versions[-1][0] + 1 if versions else 1
         target = f"{self.root}/version={seq:06d}"
