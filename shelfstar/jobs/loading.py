@@ -19,7 +19,8 @@ from shelfstar.plans import incremental as inc
 from shelfstar.plans import quality as qa
 from shelfstar.plans import survey as sv
 from shelfstar.plans.export import cut_period, write_period_file, read_period_file
-from shelfstar.plans.warehouse import Warehouse
+from shelfstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from shelfstar.sources.storage import Table
 from shelfstar.workspace import CACHE, new_run_dir
 
 FACT_WITHOUT_LOAD_TIME = [c for c in (f.name for f in sv.F_PESQUISA.fields) if c != "dt_carga"]
@@ -95,6 +96,13 @@ def pending_batch_extent(spark: SparkSession, source_dir: str,
                     F.count(F.lit(1)).alias("n_rows"))
 
 
+def quarantine_mistyped_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey lines priced over ten times their product's median, set aside from a clean table of all others."""
+    root = new_run_dir(spark, "prices")
+    return qa.split_mistyped(read_source(spark, source_dir, SURVEY), Table(spark, root + "/quarantine", sv.MISTYPED_PRICES),
+                             Table(spark, root + "/clean", sv.STAGED_SURVEY_SCHEMA))
+
+
 # -- first loads of single dimensions ------------------------------------------
 
 def _first_load(spark, source_dir, name) -> DataFrame:
@@ -301,6 +309,4 @@ def publish_warehouse_to_database(spark: SparkSession, source_dir: str, url: str
     wh = refreshed_warehouse(spark, source_dir)
     if url is None:
         url = jdbc.private_derby_url()
-    tables = {name: wh.read(name) for name in ["d_data", "d_bairro", "d_embalagem", "d_estabelecimento",
-                                               "d_produto", "d_unidade_medida", "f_pesquisa"]}
-    return jdbc.publish_tables(spark, tables, url, user=user, password=password)
+    return jdbc.publish_tables({name: wh.table(name) for name in WAREHOUSE_TABLES}, url, user=user, password=password)

@@ -105,3 +105,15 @@ def crosstab(df: DataFrame, rows: Sequence[str], column: str, measure: Column) -
     all."""
     values = sorted((r[0] for r in df.select(column).distinct().collect()), key=lambda v: (v is None, v))
     return df.groupBy(*rows).pivot(column, values).agg(measure)
+
+
+def group_median(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """``keys`` and the exact median of a decimal column's non-NULL values; of an even number, the mean of the middle two.
+
+    Equal values are counted first, so a hot group brings one row per distinct
+    value to its task, not one per row."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.select(*keys, value, "_n", F.sum("_n").over(group.orderBy(value)).alias("_until"), F.sum("_n").over(group).alias("_all"))
+    middle = [F.min(F.when(F.col("_until") >= F.floor((F.col("_all") + i) / 2), F.col(value))) for i in (1, 2)]
+    return placed.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).alias(name))

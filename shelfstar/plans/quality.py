@@ -8,14 +8,17 @@ matter how many rules are counted.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.functions import calendar as cal
 from shelfstar.functions import cleanse as cl
+from shelfstar.operators.analysis import group_median
 from shelfstar.operators.lookup import sized_broadcast
 from shelfstar.plans import survey as sv
+from shelfstar.sources.storage import Table
 
 # Drafted maximum text lengths, per table and column, in characters.
 MAX_LENGTHS = [
@@ -234,3 +237,23 @@ def survey_coverage_by_week_city(staged: DataFrame) -> DataFrame:
         F.count_distinct("cd_rede", "cd_filial").alias("n_stores"),
         F.count_distinct("cd_produto").alias("n_products"),
         F.count_distinct("cd_bairro").alias("n_neighbourhoods"))
+
+
+def mistyped_prices(lines: DataFrame, factor: float = 10) -> DataFrame:
+    """Survey lines priced above ``factor`` times their product's median, with that median.
+
+    Lines are counted once however often their file was delivered."""
+    typed = sv.typed_observations(lines.dropDuplicates(["src_file", "src_line"])).select(
+        "src_file", "src_line", "dt_pesquisa", "cd_produto", "vl_preco_pesquisado")
+    medians = group_median(typed, ["cd_produto"], "vl_preco_pesquisado", "median_price")
+    joined = typed.join(medians.withColumn("median_price", F.col("median_price").cast("decimal(13,3)")), "cd_produto")
+    return joined.where(F.col("vl_preco_pesquisado") > F.lit(Decimal(str(factor))) * F.col("median_price")).select(
+        "src_file", "src_line", "dt_pesquisa", "cd_produto", "vl_preco_pesquisado", "median_price")
+
+
+def split_mistyped(lines: DataFrame, quarantine: Table, clean: Table, factor: float = 10) -> DataFrame:
+    """Write the mistyped lines to one table and all others, unchanged and once each, to another; return the former."""
+    quarantine.replace(mistyped_prices(lines, factor))
+    found = quarantine.read()
+    clean.replace(lines.dropDuplicates(["src_file", "src_line"]).join(found.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti"))
+    return found

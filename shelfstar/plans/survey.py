@@ -83,6 +83,9 @@ FACT_PROVENANCE = _schema(("src_file", StringType()), ("src_line", LongType()))
 FACT_KEYS = ["sk_data", "sk_produto", "sk_bairro", "sk_estabelecimento", "sk_unidade_medida", "sk_embalagem"]
 
 
+MISTYPED_PRICES = _schema(("src_file", StringType()), ("src_line", LongType()), ("dt_pesquisa", DateType()), ("cd_produto", LongType()),
+                          ("vl_preco_pesquisado", PRICE_TYPE), ("median_price", DecimalType(13, 3)))
+
 # ---------------------------------------------------------------------------
 # Cleansing
 

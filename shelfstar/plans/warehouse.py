@@ -4,6 +4,7 @@ A :class:`Warehouse` is a folder of tables on shared storage::
 
     stage/stg_survey      replaced on every run (versioned)
     stage/stg_catalogue   replaced on every run (versioned)
+    stage/rejected_lines  lines of files that could not be loaded
     d_data ... d_unidade_medida   insert-only dimensions (one batch per load)
     f_pesquisa            insert-only fact, batch=<seq>-<label>/month=<yyyy-MM>
     star                  the joined reporting snapshot (versioned)
@@ -21,7 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfstar.functions import cleanse as cl
 from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMembers, count_new_members,
@@ -122,6 +123,8 @@ class Warehouse:
             return Table(self.spark, f"{self.root}/stage/stg_survey", sv.STAGED_SURVEY_SCHEMA)
         if name == "stg_catalogue":
             return Table(self.spark, f"{self.root}/stage/stg_catalogue", sv.STAGED_CATALOGUE_SCHEMA)
+        if name == "rejected_lines":
+            return Table(self.spark, f"{self.root}/stage/rejected_lines", StructType(sv.STAGED_SURVEY_SCHEMA.fields + [StructField("reason", StringType())]))
         if name == "star":
             return Table(self.spark, f"{self.root}/star", StructType(
                 [f for f in sv.F_PESQUISA.fields]

@@ -5,7 +5,8 @@ rows, the number of priced rows and the exact sum of prices.  Late rows
 update their own day.  Each trigger's changed groups are appended to an
 updates table as one batch per epoch (an epoch replayed after a crash is
 recognised and skipped), and the current result takes the latest update of
-every group.
+every group.  A stream with a new checkpoint counts from the start again, and its
+updates take the place of the older stream's.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.types import DecimalType, LongType, DateType, StructField, Stru
 
 from shelfstar.plans.survey import typed_observations
 from shelfstar.sources.storage import Table
+from shelfstar.streaming.deliveries import stream_id
 
 # DuckDB statement of the drained result: per (product, day) over every
 # survey line (repeats included), the rows, the priced rows and their mean.
@@ -53,7 +55,7 @@ def run_daily_price_stream(spark: SparkSession, lines: DataFrame, root: str, che
     table = updates_table(spark, root)
 
     def publish(changed: DataFrame, epoch: int) -> None:
-        label = f"epoch{epoch:012d}"
+        label = f"{stream_id(lines.sparkSession, checkpoint_dir)}-epoch{epoch:012d}"
         if any(b[1] == label for b in table.batches()):
             return
         table.append(changed.withColumn("epoch", F.lit(epoch).cast("long")), label)
@@ -70,9 +72,9 @@ def run_daily_price_stream(spark: SparkSession, lines: DataFrame, root: str, che
 
 def current_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """The latest totals of every (product, day), as mean prices."""
-    updates = updates_table(spark, root).read()
+    updates = updates_table(spark, root).read_partitions("true", with_batch=True)
     latest = updates.groupBy("cd_produto", "dt_pesquisa").agg(
-        F.max_by(F.struct("n_obs", "n_priced", "sum_price"), "epoch").alias("t"))
+        F.max_by(F.struct("n_obs", "n_priced", "sum_price"), "batch").alias("t"))
     return latest.select("cd_produto", "dt_pesquisa", F.col("t.n_obs").alias("n_obs"),
                          F.col("t.n_priced").alias("n_priced"),
                          (F.col("t.sum_price").cast("double") / F.col("t.n_priced")).alias("avg_price"))

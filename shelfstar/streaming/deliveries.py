@@ -4,24 +4,34 @@ Each micro-batch runs the same incremental refresh as a weekly replay, one
 delivery week at a time in ascending order: new dimension members first,
 then facts dated after the watermark, each table published atomically.
 Progress lives in two places that agree: the stream's checkpoint records
-which files were taken, and the fact table records which weeks were
-published, under which micro-batch.  A micro-batch replayed after a crash skips
-the weeks that it has published itself.  A file that arrives later for a week
-already loaded is loaded like any other: its observations after the watermark
-are added, and the rest are logged as skipped.
+which files were taken, and the labels of the fact table's batches record the
+week, stream and micro-batch that published them.
+
+A week may arrive in pieces.  Each piece is loaded past the dates of earlier
+weeks, not of the week's own first piece, so the facts are those of a week that
+arrives at once.  A micro-batch replayed after a crash skips the weeks that it
+has published itself.  A stream with a new checkpoint reads old files again;
+their lines are known by file and line number and are not loaded twice.  Files
+with an unusable name or malformed lines are set aside.
+
+:func:`run_complete_stream` keeps every delivered line instead, however late or
+out of order it comes.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstar.plans import incremental as inc
-from shelfstar.plans.warehouse import Warehouse
-
+from shelfstar.plans import survey as sv
+from shelfstar.plans.warehouse import MissingLoad, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,22 +45,52 @@ def delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType,
     return reader.parquet(landing_dir)
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream with this checkpoint; it survives restarts."""
+    line = spark.read.text(f"{checkpoint_dir}/metadata").first()[0]
+    return json.loads(line)["id"].replace("-", "")
+
+
+def _earlier_loads(wh: Warehouse, week: str, stream: str) -> tuple[dt.date | None, list[str]]:
+    """The latest date of the weeks before, if later ones are loaded too, and the week's batches from elsewhere."""
+    batches = [(re.match("[0-9]{8}(?=-|$)", label), label, name.removeprefix("batch=")) for _, label, name in wh.table("f_pesquisa").batches()]
+    others = [name for own, label, name in batches if own and own[0] == week and not label.startswith(f"{week}-{stream}-")]
+    if all(own is None or own[0] < week for own, _, _ in batches):
+        return None, others
+    before = [name for own, _, name in batches if own is None or own[0] < week]
+    latest = wh.table("f_pesquisa").read_partitions(F.col("batch").isin(before)).agg(F.max("dt_pesquisa")).first()[0]
+    return latest or sv.NO_WATERMARK, others
+
+
 def load_micro_batch(wh: Warehouse, catalogue: DataFrame, lines: DataFrame, batch_id: int,
-                     load_ts: dt.datetime | None = None) -> list[inc.BatchLog]:
+                     load_ts: dt.datetime | None = None, stream: str = "") -> list[inc.BatchLog]:
     """Load the delivery weeks of one micro-batch, skipping those that this micro-batch has published."""
     done = {label for _, label, _ in wh.table("f_pesquisa").batches()}
+    lines = inc.accept_files(wh, lines, f"{stream}-{batch_id}")
     logs = []
     for label, week_lines in inc.split_by_week(lines):
-        name = f"{label}-{batch_id}"
+        name = f"{label}-{stream}-{batch_id}"
         if name in done:
             continue
-        dims, facts = inc.load_batch(wh, week_lines, catalogue, name, load_ts)
+        after, others = _earlier_loads(wh, label, stream)
+        if others:
+            loaded = wh.table("f_pesquisa").read_partitions(F.col("batch").isin(others), with_provenance=True)
+            week_lines = week_lines.join(loaded.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti")
+        dims, facts = inc.load_batch(wh, week_lines, catalogue, name, load_ts, after)
         logs.append(inc.BatchLog(dt.datetime.strptime(label, "%Y%m%d").date(), facts.staged_rows,
                                  facts.loaded_rows, facts.skipped_rows, facts.watermark_after,
                                  dims["d_bairro"].added, dims["d_estabelecimento"].added))
     return logs
 
 
+def load_every_line(wh: Warehouse, catalogue: DataFrame, lines: DataFrame, label: str,
+                    load_ts: dt.datetime | None = None) -> MissingLoad:
+    """Add the lines of one micro-batch that the fact table lacks, each once, after the members that they need."""
+    staged = wh.stage_survey(inc.accept_files(wh, lines, label))
+    wh.load_dimensions(staged, catalogue, label)
+    return wh.load_missing_lines(staged, label, load_ts, copies=False)
+
+
 def run_delivery_stream(spark: SparkSession, landing_dir: str, schema: StructType, wh: Warehouse,
                         catalogue_lines: DataFrame, checkpoint_dir: str,
                         load_ts: dt.datetime | None = None, available_now: bool = True,
@@ -61,11 +101,31 @@ def run_delivery_stream(spark: SparkSession, landing_dir: str, schema: StructTyp
     catalogue = wh.stage_catalogue(catalogue_lines)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        for week in load_micro_batch(wh, catalogue, batch, batch_id, load_ts):
+        for week in load_micro_batch(wh, catalogue, batch, batch_id, load_ts, stream_id(spark, checkpoint_dir)):
             log.info("micro-batch %d: %s", batch_id, week)
 
-    writer = (delivery_stream(spark, landing_dir, schema, max_files_per_trigger).writeStream
-              .foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    return _start(delivery_stream(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir, available_now)
+
+
+def run_complete_stream(spark: SparkSession, landing_dir: str, schema: StructType, wh: Warehouse,
+                        catalogue_lines: DataFrame, checkpoint_dir: str,
+                        load_ts: dt.datetime | None = None, available_now: bool = True,
+                        max_files_per_trigger: int | None = None):
+    """Like :func:`run_delivery_stream`, but every delivered line enters the fact table exactly once.
+
+    Neither the order nor the splitting of the arrivals changes the result, and
+    streaming the same files again adds nothing."""
+    catalogue = wh.stage_catalogue(catalogue_lines)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        added = load_every_line(wh, catalogue, batch, f"lines-{stream_id(spark, checkpoint_dir)}-{batch_id}", load_ts)
+        log.info("micro-batch %d: %s", batch_id, added.months)
+
+    return _start(delivery_stream(spark, landing_dir, schema, max_files_per_trigger), process, checkpoint_dir, available_now)
+
+
+def _start(lines: DataFrame, process, checkpoint_dir: str, available_now: bool):
+    writer = (lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
               .queryName(f"deliveries_{abs(hash(checkpoint_dir)) % 10**8}"))
     if available_now:
         writer = writer.trigger(availableNow=True)

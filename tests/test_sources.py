@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfstar.operators.projection import select_rename
-from shelfstar.sources.delimited import read_delimited, write_delimited
+from shelfstar.sources.delimited import NULL_MARKERS, read_delimited, write_delimited
 from shelfstar.sources.scan import scan
 
 
@@ -87,3 +88,26 @@ def test_refresh_from_delimited_files_equals_refresh_from_tables(spark, data_dir
         assert spark_rows(from_files.read(name)) == spark_rows(from_tables.read(name)), name
     assert spark_rows(from_files.read("f_pesquisa").drop("dt_carga")) == \
         spark_rows(from_tables.read("f_pesquisa").drop("dt_carga"))
+
+
+def test_blank_lines_count_and_markers_are_null(spark, scratch_dir):
+    # Made-up lines with blanks, marker texts and a text that only begins like one.
+    lines = ["", "K;V", "1;NA", "", "2;NATAL", " \t", "3;nan", "4;NULL ", "5;"] + [part for i in range(6, 900) for part in (f"{i};x", "")]
+    write_text(os.path.join(scratch_dir, "a.csv"), lines)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        found = {r.K: r for r in read_delimited(spark, scratch_dir + "/a.csv", null_values=NULL_MARKERS).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(found) == 899
+    assert [found[str(i)].V for i in range(1, 6)] == [None, "NATAL", None, "NULL ", None]
+    assert all(lines[r.src_line - 1].split(";")[0] == key for key, r in found.items())
+
+
+def test_a_short_line_stops_the_read_and_other_encodings_work(spark, scratch_dir):
+    write_text(os.path.join(scratch_dir, "short.csv"), ["A;B", "1;2", "3"])
+    with pytest.raises(Exception, match="line 3"):
+        read_delimited(spark, scratch_dir + "/short.csv").collect()
+    with open(os.path.join(scratch_dir, "latin.csv"), "w", encoding="ISO-8859-1") as fh:
+        fh.write("A;B\nSÃO;é\n")
+    assert [tuple(r) for r in read_delimited(spark, scratch_dir + "/latin.csv", encoding="ISO-8859-1").collect()] == [("latin.csv", 2, "SÃO", "é")]
