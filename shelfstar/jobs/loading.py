@@ -9,6 +9,7 @@ workspace folder, so they never touch another run's tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from shelfstar.plans import incremental as inc
 from shelfstar.plans import quality as qa
 from shelfstar.plans import survey as sv
 from shelfstar.plans.export import cut_period, write_period_file, read_period_file
+from shelfstar.plans.price_index import monthly_price_index
 from shelfstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from shelfstar.sources.scan import scan
 from shelfstar.sources.storage import Table
 from shelfstar.workspace import CACHE, new_run_dir
 
@@ -297,6 +300,45 @@ def refresh_from_export_period(spark: SparkSession, source_dir: str) -> DataFram
     return wh.table_counts()
 
 
+# -- labels, storage and tables -------------------------------------------------------
+
+def standardise_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each label's standard spelling; a second star that uses them is stored beside the first."""
+    materialize_star(spark, source_dir)
+    return refreshed_warehouse(spark, source_dir).materialize_standard_star(read_source(spark, source_dir, SURVEY))
+
+
+def monthly_price_index_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly price index of each category over the whole export."""
+    return monthly_price_index(read_source(spark, source_dir, EXPORT), read_source(spark, source_dir, CATALOGUE))
+
+
+def expire_old_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh and store the star twice, then remove the replaced copies."""
+    wh = refresh_from(spark, source_dir)
+    wh.materialize_star()
+    wh.refresh(read_source(spark, source_dir, SURVEY), read_source(spark, source_dir, CATALOGUE))
+    wh.materialize_star()
+    rows = []
+    for name, table in (("survey_stage", wh.table("stg_survey")), ("catalogue_stage", wh.table("stg_catalogue")), ("star", wh.table("star"))):
+        rows.append((name, table.expire(), len(table.versions()), table.read().count()))
+    return spark.createDataFrame(rows, "table_name string, copies_removed bigint, copies_left bigint, row_count bigint")
+
+
+CHAINS = {"cd_rede": "codigo_rede", "ds_rede": "nome_rede", "ds_razao_social": "empresa"}
+
+
+def read_warehouse_table(spark: SparkSession, source_dir: str, table: str = "d_estabelecimento",
+                         columns: Sequence[str] | Mapping[str, str] | None = CHAINS,
+                         condition: str | None = "sk_estabelecimento > 0", distinct: bool = True) -> DataFrame:
+    """Chosen columns and rows of a warehouse table; by default the chains and their companies."""
+    rows = refreshed_warehouse(spark, source_dir).read(table)
+    missing = set(columns or ()) - set(rows.columns)
+    if missing:
+        raise ValueError(f"{table} has no column {', '.join(sorted(missing))}")
+    return scan(spark, rows, columns, condition, distinct)
+
+
 # -- publishing to a database -----------------------------------------------------
 
 def publish_warehouse_to_database(spark: SparkSession, source_dir: str, url: str | None = None,

@@ -199,3 +199,13 @@ def basket_cost_by_neighbourhood(spark: SparkSession, source_dir: str, basket=No
 def report_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
     """A dashboard's six reports over one star snapshot, as (panel, report, row)."""
     return rp.report_bundle_rows(rp.report_bundle(star(spark, source_dir)))
+
+
+def current_price_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest surveyed price of every catalogued product at every store."""
+    return rp.current_price_list(star(spark, source_dir))
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods of equal prices of every catalogued product at every store."""
+    return rp.price_history(star(spark, source_dir))

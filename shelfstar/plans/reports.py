@@ -296,6 +296,35 @@ def chain_price_spread_by_product(star: DataFrame) -> DataFrame:
                       (F.col("hi.avg_price") - F.col("lo.avg_price")).alias("spread"))
 
 
+def current_price_list(star: DataFrame) -> DataFrame:
+    """The latest price of every catalogued product at every store, the lowest if its day has several, and its age.
+
+    A later visit without a price hides nothing."""
+    newest = star.agg(F.max("dt_pesquisa").alias("_newest"))
+    # The later day is the larger, then the lower price.
+    latest = F.max(F.struct("dt_pesquisa", (-F.col(PRICE)).alias("low"))).alias("latest")
+    prices = star.where(F.col(PRICE).isNotNull() & (F.col("sk_produto") > 0)).groupBy(
+        "cd_rede", "cd_filial", "cd_produto", "ds_produto", "ds_rede").agg(latest)
+    return prices.crossJoin(F.broadcast(newest)).select(
+        "cd_rede", "cd_filial", "cd_produto", "ds_produto", "ds_rede", "latest.dt_pesquisa",
+        (-F.col("latest.low")).cast("decimal(12,2)").alias(PRICE), F.date_diff("_newest", "latest.dt_pesquisa").alias("days_old"))
+
+
+def price_history(star: DataFrame) -> DataFrame:
+    """For each catalogued product at each store, the periods in which its surveyed price stayed the same.
+
+    A day with several prices counts with its lowest; the last period is open."""
+    days = star.where(F.col(PRICE).isNotNull() & (F.col("sk_produto") > 0)).groupBy(
+        "cd_rede", "cd_filial", "cd_produto", "dt_pesquisa").agg(F.min(PRICE).alias(PRICE))
+    own = Window.partitionBy("cd_rede", "cd_filial", "cd_produto").orderBy("dt_pesquisa")
+    changed = F.when(F.lag(PRICE).over(own) == F.col(PRICE), 0).otherwise(1)
+    periods = days.withColumn("_changed", changed).withColumn("_period", F.sum("_changed").over(own)).groupBy(
+        "cd_rede", "cd_filial", "cd_produto", "_period", PRICE).agg(F.min("dt_pesquisa").alias("valid_from"), F.count(F.lit(1)).alias("n_dates"))
+    following = Window.partitionBy("cd_rede", "cd_filial", "cd_produto").orderBy("valid_from")
+    return periods.select("cd_rede", "cd_filial", "cd_produto", "valid_from", F.date_sub(F.lead("valid_from").over(following), 1).alias("valid_to"),
+                          PRICE, "n_dates")
+
+
 def column_profile(star: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Rows, NULLs (exact) and distinct values (estimated) per column, in one pass.
 
@@ -344,6 +373,6 @@ def report_bundle_rows(bundle: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in bundle.items():
         part = df.select(F.lit(BUNDLE_PANELS.get(name, 0)).alias("panel"), F.lit(name).alias("report"),
-                         F.to_json(F.struct(*df.columns)).alias("row"))
+                         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out

@@ -8,6 +8,7 @@ A :class:`Warehouse` is a folder of tables on shared storage::
     d_data ... d_unidade_medida   insert-only dimensions (one batch per load)
     f_pesquisa            insert-only fact, batch=<seq>-<label>/month=<yyyy-MM>
     star                  the joined reporting snapshot (versioned)
+    star_standard         the same with standard labels (versioned)
 
 Load state is derived from the tables themselves: whether a dimension
 exists, its largest key, and the latest loaded survey date.
@@ -29,6 +30,7 @@ from shelfstar.operators.dimension import (UNKNOWN_KEY, DimensionLoad, PendingMe
                                            load_dimension, lookup_map, natural_keys, new_members, stored_extent, write_all_members)
 from shelfstar.operators.lookup import broadcast_limit, lookup_key
 from shelfstar.plans import survey as sv
+from shelfstar.plans.labels import relabelled, standard_labels
 from shelfstar.sources.storage import RESTATED, Table
 
 log = logging.getLogger(__name__)
@@ -125,8 +127,8 @@ class Warehouse:
             return Table(self.spark, f"{self.root}/stage/stg_catalogue", sv.STAGED_CATALOGUE_SCHEMA)
         if name == "rejected_lines":
             return Table(self.spark, f"{self.root}/stage/rejected_lines", StructType(sv.STAGED_SURVEY_SCHEMA.fields + [StructField("reason", StringType())]))
-        if name == "star":
-            return Table(self.spark, f"{self.root}/star", StructType(
+        if name in ("star", "star_standard"):
+            return Table(self.spark, f"{self.root}/{name}", StructType(
                 [f for f in sv.F_PESQUISA.fields]
                 + [f for spec in STAR_DIMENSIONS for f in spec.schema.fields[1:]]))
         for spec in sv.DIMENSIONS:
@@ -427,3 +429,9 @@ class Warehouse:
         table = self.table("star")
         table.replace(self.star().sortWithinPartitions("ds_categoria", "ds_produto"))
         return table.read()
+
+    def materialize_standard_star(self, lines: DataFrame) -> DataFrame:
+        """Store a second star with each label's standard spelling among ``lines``; return those spellings."""
+        labels = standard_labels(lines).checkpoint()
+        self.table("star_standard").replace(relabelled(self.read("star"), labels))
+        return labels

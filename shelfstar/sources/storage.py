@@ -66,14 +66,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not publish {src} as {dst}")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a pending folder that this process created in this run."""
-    fs, hpath = _fs(spark, path)
-    if "/_pending/" not in path:
-        raise ValueError(f"refusing to remove {path}: not a pending folder")
-    fs.delete(hpath, True)
-
-
 def has_parquet(spark: SparkSession, path: str) -> bool:
     """True if ``path`` holds at least one data file (recursively)."""
     fs, hpath = _fs(spark, path)
@@ -103,6 +95,9 @@ def spread_input(df: DataFrame) -> DataFrame:
 class Table:
     """One warehouse table under ``root``."""
 
+    #: Folders that this process has written, published or not.  Only these are ever removed.
+    _own: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  partition_cols: tuple[str, ...] = (), before_publish=None, provenance: StructType = StructType()):
         self.spark = spark
@@ -210,6 +205,7 @@ class Table:
         writer = self._conform(df).write.mode("errorifexists")
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
+        self._own.add(pending)
         writer.parquet(pending)
         return pending
 
@@ -233,10 +229,29 @@ class Table:
         seq = versions[-1][0] + 1 if versions else 1
         target = f"{self.root}/version={seq:06d}"
         rename(self.spark, pending, target)
+        self._own.discard(pending)
+        self._own.add(target)
         return target
 
     def discard(self, pending: str) -> None:
-        remove_own(self.spark, pending)
+        """Remove a folder that this process has written."""
+        if pending not in self._own:
+            raise ValueError(f"refusing to remove {pending}: not written by this process")
+        fs, path = _fs(self.spark, pending)
+        fs.delete(path, True)
+        self._own.discard(pending)
+
+    def expire(self) -> int:
+        """Remove the versions that a newer one has replaced, and what stopped writes left; return how many.
+
+        Copies that another process wrote stay, and so does the current version.
+        Readers that began on a replaced version must be done."""
+        old = [f"{self.root}/{name}" for _, name in self.versions()[:-1]]
+        old += [f"{self.root}/_pending/{name}" for name in list_children(self.spark, f"{self.root}/_pending")]
+        mine = [path for path in old if path in self._own]
+        for path in mine:
+            self.discard(path)
+        return len(mine)
 
 
 def _string_fields(names):
