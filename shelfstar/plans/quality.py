@@ -72,13 +72,12 @@ def distinct_lines(staged: DataFrame) -> DataFrame:
 def delivery_manifest(staged: DataFrame) -> DataFrame:
     """Per delivered file: copies, lines, repeated lines, dates, late lines, missing prices.
 
-    One scan, two aggregation levels: first one row per (file, line) with
-    its number of copies and one copy of its content (copies of a line are
-    identical), then one row per file.  Repeated lines are lines minus the
+    One scan, two aggregation levels: first one row per line of a file with
+    its number of copies (which are identical), then one row per file.  Repeated lines are lines minus the
     distinct contents of the file."""
     week = F.to_date(F.regexp_extract("src_file", r"([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    lines = staged.groupBy("src_file", "src_line").agg(
-        F.count(F.lit(1)).alias("n_copies"), F.any_value(F.struct(*sv.SURVEY_COLUMNS)).alias("line"))
+    lines = staged.groupBy("src_file", "src_line", *sv.SURVEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).select(
+        "src_file", "n_copies", F.struct(*sv.SURVEY_COLUMNS).alias("line"))
     d = cl.try_day_first_date(F.col("line.DATA_PESQUISA"))
     out = lines.groupBy("src_file").agg(
         F.max("n_copies").alias("copies"), F.count(F.lit(1)).alias("n_lines"),
@@ -230,8 +229,9 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
 def survey_coverage_by_week_city(staged: DataFrame) -> DataFrame:
     """Observations, stores, products and neighbourhoods per survey week and city."""
-    one_copy = staged.dropDuplicates(["src_file", "src_line"])
-    typed = sv.typed_observations(one_copy)
+    # Copies of a line are equal, so the columns needed tell them apart from other lines.
+    typed = sv.typed_observations(staged).select("src_file", "src_line", "dt_pesquisa", "no_cidade", "cd_rede", "cd_filial",
+                                                 "cd_produto", "cd_bairro").distinct()
     return typed.groupBy(cal.week_start("dt_pesquisa").alias("week_start"), "no_cidade").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.count_distinct("cd_rede", "cd_filial").alias("n_stores"),

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.cleanse import label_when_priced
 from shelfstar.operators import analysis as an
-from shelfstar.operators.lookup import sized_broadcast
 
 PRICE = "vl_preco_pesquisado"
 DEFAULT_CATEGORY = "HORTIFRUTIGRANJEIROS"  # fresh produce
@@ -125,16 +124,15 @@ def price_index_by_neighbourhood(star: DataFrame) -> DataFrame:
     over the whole star; a neighbourhood's index is the mean of those
     ratios, so 1.0 is the overall level and 1.1 means 10% dearer for the
     same products.  Unlike a plain mean price it does not favour places
-    where cheap products happen to be surveyed more often.  Product means
-    are one row per product, joined back with a size-checked broadcast."""
-    priced = star.where(F.col(PRICE).isNotNull())
-    product_means = priced.groupBy("cd_produto").agg(an.mean_price().alias("product_avg"))
-    ratios = priced.join(sized_broadcast(product_means), "cd_produto") \
-        .select("cd_bairro", "ds_bairro", "cd_produto",
-                F.try_divide(F.col(PRICE).cast("double"), F.col("product_avg")).alias("ratio"))
+    where cheap products happen to be surveyed more often.  Prices are added
+    up per neighbourhood and product first; what follows joins these sums."""
+    sums = star.where(F.col(PRICE).isNotNull()).groupBy("cd_bairro", "ds_bairro", "cd_produto").agg(
+        F.sum(PRICE).alias("total"), F.count(PRICE).alias("n"))
+    overall = sums.groupBy("cd_produto").agg((F.sum("total").cast("double") / F.sum("n")).alias("product_avg"))
+    ratios = sums.join(overall, "cd_produto").withColumn("ratios", F.try_divide(F.col("total").cast("double"), F.col("product_avg")))
+    priced = F.sum(F.when(F.col("ratios").isNotNull(), F.col("n")))
     return ratios.groupBy("cd_bairro", "ds_bairro").agg(
-        F.avg("ratio").alias("price_index"), F.count(F.lit(1)).alias("n_priced"),
-        F.count_distinct("cd_produto").alias("n_products"))
+        (F.sum("ratios") / priced).alias("price_index"), F.sum("n").alias("n_priced"), F.count(F.lit(1)).alias("n_products"))
 
 
 def search_products_by_name(star: DataFrame, products: DataFrame, pattern: str = "arroz") -> DataFrame:
@@ -193,21 +191,13 @@ def avg_price_by_product_city(star: DataFrame) -> DataFrame:
 
 def cheapest_store_per_product(star: DataFrame) -> DataFrame:
     """Per product, the store with the lowest mean price (ties: smallest store code)."""
-    pairs = star.groupBy("cd_produto", "cd_estabelecimento").agg(an.mean_price()) \
+    # A product and a store have one label each in the star, so one aggregate carries them along.
+    pairs = star.groupBy("cd_produto", "ds_produto", "cd_estabelecimento", "ds_rede").agg(an.mean_price()) \
         .where(F.col("avg_price").isNotNull())
-    best = pairs.groupBy("cd_produto").agg(
-        F.min_by(F.struct("cd_estabelecimento", "avg_price"),
-                 F.struct("avg_price", "cd_estabelecimento")).alias("b"),
+    best = pairs.groupBy("cd_produto", "ds_produto").agg(
+        F.min_by(F.struct("cd_estabelecimento", "ds_rede", "avg_price"), F.struct("avg_price", "cd_estabelecimento")).alias("b"),
         F.count(F.lit(1)).alias("n_stores"))
-    names = star.select("cd_produto", "ds_produto").distinct() \
-        .groupBy("cd_produto").agg(F.min("ds_produto").alias("ds_produto"))
-    stores = star.select("cd_estabelecimento", "ds_rede").distinct() \
-        .groupBy("cd_estabelecimento").agg(F.min("ds_rede").alias("ds_rede"))
-    out = best.select("cd_produto", F.col("b.cd_estabelecimento").alias("cd_estabelecimento"),
-                      F.col("b.avg_price").alias("avg_price"), "n_stores")
-    return out.join(names, "cd_produto").join(stores, "cd_estabelecimento").select(
-        "cd_produto", "ds_produto", "cd_estabelecimento", "ds_rede", "avg_price",
-        F.col("n_stores").cast("long"))
+    return best.select("cd_produto", "ds_produto", "b.cd_estabelecimento", "b.ds_rede", "b.avg_price", F.col("n_stores").cast("long"))
 
 
 def price_dispersion_by_product(star: DataFrame) -> DataFrame:
