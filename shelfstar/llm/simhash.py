@@ -26,6 +26,8 @@ from shelfstar.llm.text import bounded
 from shelfstar.workspace import ensure_checkpoint_dir
 
 SEED = 42
+#: Fingerprints that the tree over all shards is built from at most; it only deals them out, so no link depends on it.
+MOST_PIVOTS = 1 << 18
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -140,7 +142,7 @@ def near_links(points: DataFrame, radius: int, shard: int = 4096, sample: int =
     spark = points.sparkSession
     count = points.count()
     shards = max(1, count // shard)
-    share = min(1.0, shards * sample / max(1, count))
+    share = min(1.0, min(shards * sample, MOST_PIVOTS) / max(1, count))
     chosen = points.where(F.abs(F.xxhash64("bits") / F.lit(2.0 ** 63)) <= share) if share < 1 else points
     pivots = np.array([r.bits for r in chosen.select("bits").collect()], np.int64).view(np.uint64)
     tree = spark.sparkContext.broadcast(VantageTree(np.sort(pivots), max(1, len(pivots) // shards)))
