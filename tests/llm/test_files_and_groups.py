@@ -160,6 +160,7 @@ def test_mix_meets_targets(spark):
     for source, wanted in target.items():
         assert abs(taken[source] - wanted) <= max(100, 0.05 * wanted)
     assert mixing.mix_sources(docs.where("false")).count() == 0
+    assert [r.taken for r in mixing.mix_sources(_docs(spark, [None, " "])).collect()] == [0, 0]
 
 
 def test_mix_keeps_small_sources(spark):
@@ -176,15 +177,21 @@ def test_mix_keeps_small_sources(spark):
             assert abs(taken[source] - wanted) <= max(1, min(64, size[source] / 64))
 
 
-def test_apportionment_follows_highest_quotients():
+def test_blocks_go_to_the_highest_quotients(spark):
     draw = random.Random(6)
-    for _ in range(50):
-        weights, seats = [draw.random() for _ in range(draw.randrange(1, 8))], draw.randrange(200)
+    for trial in range(8):
+        weights = [draw.choice([0.0, 5.0, draw.random() * 1000]) for _ in range(draw.randrange(1, 40))]
+        seats = round(sum(weights) / draw.choice([1, 7, 64]))
         won = [0] * len(weights)
         for _ in range(seats):
-            best = max(range(len(weights)), key=lambda i: weights[i] / (2 * won[i] + 1))
+            best = max(range(len(weights)), key=lambda i: (weights[i] / (2 * won[i] + 1), -i))
             won[best] += 1
-        assert mixing.apportion(weights, seats).tolist() == won
+        shards = spark.createDataFrame([("s", i, w) for i, w in enumerate(weights)], "_source string, _shard long, _weight double")
+        dealt = {r["_shard"]: r["_blocks"] for r in mixing._deal_blocks(shards, seats, sum(weights)).collect()}
+        assert [dealt[i] for i in range(len(weights))] == won
+
+
+def test_targets_stop_at_three_times_the_source():
     assert mixing.capped_targets([10, 100, 0], [5, 2, 1], 3).tolist() == [30, 80, 0]
 
 
