@@ -6,8 +6,7 @@ small edit distance then agree in most steps.  Repeated bit-sampling LSH
 compares a few steps of each walk between windows of the size of the items and
 the items' own.  The number of repetitions is raised until edited copies are
 found at the target recall, also those of the lengths that are hardest to find.
-Long items are found by short windows, of which some have few edits.  An exact
-edit distance decides each hit.
+An exact edit distance decides each hit.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,8 @@ from shelfstar.llm.text import bounded, mixed, ranges, split_words, text_bytes
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 _WORD = re.compile(f"[^{re.escape(SEPARATORS.decode())}]+")
 SAMPLES = 4
-#: Items of 2 ** (LONG_BITS - 1) words or more share one size of windows.
-LONG_BITS = 5
-#: Edited copies made to measure recall, of each length tried, and the words of an item that they copy at most.
-TRIALS, TRIAL_WORDS = 200, 64
+#: Edited copies made to measure recall, of each length tried: as many as have so many words, within these bounds.
+TRIAL_WORDS, LEAST_TRIALS, MOST_TRIALS = 1 << 16, 40, 200
 #: Words compared at once when hits are checked.
 CELLS = 1 << 19
 _BEYOND = np.uint64(0x5851F42D4C957F2D)
@@ -38,7 +36,7 @@ _BEYOND = np.uint64(0x5851F42D4C957F2D)
 
 @dataclass
 class _Class:
-    """Items of about one length, or all long ones, the window size and spacing for them, and one table of keys per repetition."""
+    """Items of about one length, the window size and spacing for them, and one table of keys per repetition."""
 
     size: int
     stride: int
@@ -58,7 +56,7 @@ def _walk_keys(words: np.ndarray, starts: np.ndarray, seed: int, steps: np.ndarr
     moves = mixed(words ^ np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64)))
     at, keys, last = starts, np.full(len(starts), seed, np.uint64), 0
     for number, step in enumerate(steps.tolist()):
-        for j in range(last, step):
+        for j in range(last, step if len(at) else last):
             at = at + (moves[at] >> np.uint64(j % 64) & np.uint64(1)).astype(np.int64)
         last = step
         keys = mixed(keys ^ words[at])
@@ -71,26 +69,25 @@ def _walk_keys(words: np.ndarray, starts: np.ndarray, seed: int, steps: np.ndarr
 class ItemIndex:
     """The benchmark's items as word hashes, with the keys of their windows."""
 
-    def __init__(self, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.95,
-                 least_words: int = 5):
+    def __init__(self, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.95):
         split = split_words(text_bytes(pa.array([(t or "").lower() for t in texts], pa.large_string())), SEPARATORS)
-        items = [(i, split.hash[a:b]) for i, a, b in zip(ids, split.first, split.first[1:]) if b - a >= least_words]
+        items = [(i, split.hash[a:b]) for i, a, b in zip(ids, split.first, split.first[1:]) if b > a]
         self.ids, self.similarity = [i for i, _ in items], similarity
         self.lengths = np.array([len(w) for _, w in items], np.int64)
         self.edits = np.floor((1 - similarity) * self.lengths + 1e-9).astype(np.int64)
-        # The items lie end to end; the gaps between them are longer than a window.
-        gap = np.full(1 << LONG_BITS, _BEYOND)
-        self.words = np.concatenate([part for _, words in items for part in (words, gap)] or [gap])
-        self.first = np.cumsum(self.lengths + len(gap)) - self.lengths - len(gap)
+        # Each item is followed by a gap of its own length, as no window of its class is longer.
+        self.words = np.concatenate([part for _, words in items for part in (words, np.full(len(words), _BEYOND))] or [np.zeros(0, np.uint64)])
+        self.first = 2 * (np.cumsum(self.lengths) - self.lengths)
         self._holds = np.zeros((len(items), 4096), bool)
         for holds, (_, words) in zip(self._holds, items):
             holds[words & np.uint64(4095)] = True
         self.classes = []
-        length_bits = np.minimum(np.frexp(self.lengths)[1], LONG_BITS)
+        length_bits = np.frexp(self.lengths)[1]
         for bits in np.unique(length_bits).tolist():
-            members = np.flatnonzero(length_bits == bits)
-            stride = max(1, (1 << bits - 1) // 4)
-            self.classes.append(self._class(members, (1 << bits - 1) - stride + 1, stride, recall))
+            # The shortest item of the class still has a whole window, wherever documents' windows start.
+            members, shortest = np.flatnonzero(length_bits == bits), 1 << bits - 1
+            stride = max(1, min(shortest // 4, isqrt(shortest)))
+            self.classes.append(self._class(members, shortest - stride + 1, stride, recall))
 
     def _class(self, members: np.ndarray, size: int, stride: int, recall: float) -> _Class:
         random = np.random.default_rng(size)
@@ -100,15 +97,20 @@ class ItemIndex:
         rows, offsets = np.repeat(members, lengths), ranges(np.zeros(len(members), np.int64), lengths)
         starts = self.first[rows] + offsets
         # The share of edits goes up and down with the length, but the hardest length is among the five shortest.
-        copied = np.minimum(lengths, TRIAL_WORDS)
-        tried = np.stack([self._edited(i, n, stride, random) for n in np.unique(copied)[:5].tolist()
-                          for i in random.choice(members[copied == n], TRIALS).tolist()])
+        trials = int(np.clip(TRIAL_WORDS // lengths.min(), LEAST_TRIALS, MOST_TRIALS))
+        tried = [self._edited(i, n, stride, random) for n in np.unique(lengths)[:5].tolist()
+                 for i in random.choice(members[lengths == n], trials).tolist()]
+        longest = max(map(len, tried)) + size
+        tried = np.stack([np.concatenate([t, random.integers(1 << 62, size=longest - len(t)).astype(np.uint64)]) for t in tried])
         found = np.zeros(len(tried), bool)
-        while not out.steps or found.reshape(-1, TRIALS).mean(1).min() < recall:
-            # Early steps outlive more edits than late ones; the first is always compared, to drop most walks at once.
-            steps = np.concatenate([[0], np.sort(random.choice(np.arange(1, max(SAMPLES, size)), SAMPLES - 1, False))])
+        while not out.steps or found.reshape(-1, trials).mean(1).min() < recall:
+            # Early steps outlive more edits than late ones, so they are drawn more often; the first is always
+            # compared, to drop most walks at once.
+            late = np.arange(1, size)
+            steps = np.concatenate([[0], np.sort(random.choice(
+                late, min(SAMPLES, size) - 1, False, 1 / late / (1 / late).sum() if size > 1 else None))]).astype(np.int64)
             filters = [np.zeros(1 << (16 * len(rows)).bit_length(), bool) for _ in steps]
-            for n in range(1, SAMPLES + 1):
+            for n in range(1, len(steps) + 1):
                 partial, _ = _walk_keys(self.words, starts, len(out.steps) + 1, steps[:n], None)
                 filters[n - 1][partial >> _shift(filters[n - 1])] = True
             order = np.argsort(partial, kind="stable")
@@ -125,10 +127,7 @@ class ItemIndex:
         for _ in range(int((1 - self.similarity) * length + 1e-9)):
             at, kind = int(random.integers(len(words))), int(random.integers(3))
             words[at:at + (kind != 0)] = [int(random.integers(1 << 62))] * (kind != 1)
-        words = random.integers(1 << 62, size=int(random.integers(stride))).tolist() + words
-        out = random.integers(1 << 62, size=3 * TRIAL_WORDS).astype(np.uint64)
-        out[:len(words)] = words
-        return out
+        return np.array(random.integers(1 << 62, size=int(random.integers(stride))).tolist() + words, np.uint64)
 
     def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, item, distance) for each text that has an item within its allowed edits; text i is words[first[i]:first[i + 1]]."""
@@ -220,8 +219,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 
     An item is contained if some run of the document's words is within
     ``1 - similarity`` word edits per item word.  Case and ASCII punctuation do
-    not count.  Items of fewer than five words (null and empty ones included)
-    prove nothing and are left out.  A null text contains nothing.  The
+    not count.  Items of fewer than five words allow no edit.  Items without
+    words (null and empty ones included) are in no document, and a null text
+    contains nothing.  The
     benchmark is the stated query set: it is gone through in blocks of up to
     ``block_items`` items and ``block_words`` words, each against all documents.
     """

@@ -137,7 +137,7 @@ def test_leaks_match_full_edit_distance(spark):
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)] + ["the"] * 100
     words = lambda n: [draw.choice(vocabulary) for _ in range(n)]
-    items = [words(draw.randrange(5, 60)) for _ in range(30)]
+    items = [words(draw.randrange(5, 60)) for _ in range(30)] + [["the", "w1"], ["w7"], ["w5", "the", "w6"]]
     texts, expected, near = [], set(), set()
     for i in range(300):
         own = words(draw.randrange(0, 200))
@@ -153,7 +153,7 @@ def test_leaks_match_full_edit_distance(spark):
             edits = _least_edits(item, own)
             if edits <= len(item) // 5:
                 (expected if edits == 0 else near).add((i, j, edits))
-    benchmark = spark.createDataFrame([(j, " ".join(x)) for j, x in enumerate(items)] + [(97, None), (98, ""), (99, "the w1")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(j, " ".join(x)) for j, x in enumerate(items)] + [(97, None), (98, "")], "item_id long, text string")
     docs = _docs(spark, texts + [None, ""])
     rows = decontaminate.find_leaks(docs, benchmark, block_items=20).collect()
     found = {(r.doc_id, r.item_id, r.edits) for r in rows}
@@ -164,7 +164,7 @@ def test_leaks_match_full_edit_distance(spark):
     assert decontaminate.find_leaks(docs.where("false"), benchmark).count() == 0
 
 
-@pytest.mark.parametrize("length", [5, 10, 16, 20, 32, 64, 130, 515])
+@pytest.mark.parametrize("length", [1, 2, 3, 4, 5, 7, 10, 15, 16, 20, 32, 45, 64, 130, 515, 1024])
 def test_edited_copies_of_every_length_are_found(length):
     draw = random.Random(length)
     count = 60 if length > 100 else 200
