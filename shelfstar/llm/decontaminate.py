@@ -69,7 +69,7 @@ def _walk_keys(words: np.ndarray, starts: np.ndarray, seed: int, steps: np.ndarr
 class ItemIndex:
     """The benchmark's items as word hashes, with the keys of their windows."""
 
-    def __init__(self, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.95):
+    def __init__(self, ids: list, texts: list[str], similarity: float = 0.8, recall: float = 0.98):
         split = split_words(text_bytes(pa.array([(t or "").lower() for t in texts], pa.large_string())), SEPARATORS)
         items = [(i, split.hash[a:b]) for i, a, b in zip(ids, split.first, split.first[1:]) if b > a]
         self.ids, self.similarity = [i for i, _ in items], similarity
@@ -213,7 +213,7 @@ def item_blocks(items: Iterable[Row], most_items: int, most_words: int) -> Itera
         yield block
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.95,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.98,
                block_items: int = 10_000, block_words: int = 1 << 18) -> DataFrame:
     """doc_id, item_id, edits and similarity of every benchmark item that a document contains.
 
