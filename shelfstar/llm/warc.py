@@ -9,8 +9,10 @@ archives can lie on any file system that Spark reaches.
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,21 +93,19 @@ def write_warc(resolved: DataFrame, path: str, records_per_file: int = 20_000) -
      .option("compression", "gzip").text(path))
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record, by Content-Length."""
-    at = 0
-    while at < len(archive):
-        stop = archive.index(b"\r\n\r\n", at)
-        version, *lines = archive[at:stop].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no record starts at byte {at}")
-        fields = dict(line.split(": ", 1) for line in lines)
-        begin = stop + 4
-        at = begin + int(fields["Content-Length"])
-        yield fields, archive[begin:at]
-        if archive[at:at + 4] != b"\r\n\r\n":
-            raise ValueError(f"the record before byte {at} has another length than it says")
-        at += 4
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Header fields and block of each record, by Content-Length; only one record is held at a time."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no record starts with {version[:40]!r}")
+        fields = {}
+        while line := archive.readline().rstrip(b"\r\n").decode():
+            name, value = line.split(": ", 1)
+            fields[name] = value
+        block = archive.read(int(fields["Content-Length"]))
+        yield fields, block
+        if archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"record {fields['WARC-Record-ID']} has another length than it says")
 
 
 _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -114,8 +114,6 @@ _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_typ
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import zlib
-
     def number(field: str | None) -> int | None:
         found = re.search(r":(-?\d+)>", field or "")
         return int(found[1]) if found else None
@@ -123,7 +121,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for archive in batch.column("content"):
             rows, size = [], 0
-            for fields, block in parse_records(zlib.decompress(archive.as_buffer(), 47)):
+            for fields, block in parse_records(gzip.open(pa.BufferReader(archive.as_buffer()))):
                 rows.append((number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
                              int(fields["X-Payload-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
                              number(fields.get("WARC-Refers-To")), block))
