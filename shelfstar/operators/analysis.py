@@ -7,12 +7,13 @@ Windows only ever run over aggregated rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators.numbering import add_position
+from shelfstar.workspace import ensure_checkpoint_dir
 
 
 def keep_members(df: DataFrame, column: str, values: Sequence | None) -> DataFrame:
@@ -98,6 +99,25 @@ def extreme_group(df: DataFrame, measure: str, tie_keys: Sequence[str], lowest:
     return best.where(F.col("b").isNotNull()).select("b.*")
 
 
+def grouped_together(df: DataFrame, groupings: Mapping[str, tuple[Column, Sequence[str]]], measures: Mapping[str, Column],
+                     value: str) -> dict[str, DataFrame]:
+    """Several groupings of ``df``, each with its own filter and keys, from one scan and one shuffle.
+
+    ``groupings`` maps a name to a condition and key columns; ``measures`` are
+    aggregates of ``value``.  Rows are combined inside each task before the
+    shuffle.  The grouped rows are checkpointed, as every grouping reads them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = list(dict.fromkeys(k for _, own in groupings.values() for k in own))
+    types = {field.name: field.dataType for field in df.schema}
+    copies = F.array(*[
+        F.when(condition, F.struct(F.lit(name).alias("_grouping"), *[
+            (F.col(k) if k in own else F.lit(None).cast(types[k])).alias(k) for k in keys]))
+        for name, (condition, own) in groupings.items()])
+    rows = df.select(F.explode(F.array_compact(copies)).alias("_copy"), value).select("_copy.*", value)
+    grouped = rows.groupBy("_grouping", *keys).agg(*[measure.alias(name) for name, measure in measures.items()]).checkpoint()
+    return {name: grouped.where(F.col("_grouping") == name).select(*own, *measures) for name, (_, own) in groupings.items()}
+
+
 def crosstab(df: DataFrame, rows: Sequence[str], column: str, measure: Column) -> DataFrame:
     """Rows x one column per value of ``column``; empty cells are NULL.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.cleanse import label_when_priced
@@ -58,9 +58,11 @@ def price_extreme_by_neighbourhood(star: DataFrame, mode: int = 1,
 
 def _price_trend(star: DataFrame, grain, products) -> DataFrame:
     rows = an.keep_members(star, "ds_produto", products)
-    daily = an.group_average(rows, ["ds_produto", grain])
-    daily = an.reference_average(daily, "avg_price")
-    return an.flag_extremes(daily, ["ds_produto"], "avg_price")
+    return _with_extremes(an.group_average(rows, ["ds_produto", grain]))
+
+
+def _with_extremes(daily: DataFrame) -> DataFrame:
+    return an.flag_extremes(an.reference_average(daily, "avg_price"), ["ds_produto"], "avg_price")
 
 
 def daily_price_trend(star: DataFrame, products: Sequence[str] | None = None) -> DataFrame:
@@ -341,15 +343,35 @@ def report_bundle(star: DataFrame, categories: Sequence[str] | None = None,
     Panel 1 holds the category means, packaging usage and product variety;
     its category and product filters reach the category means only.  Panel 2
     holds the neighbourhood-category means, chain extremes and the daily
-    trend; the chain extremes and the trend share one product filter."""
+    trend; the chain extremes and the trend share one product filter.
+
+    The star is read once: each row counts towards the reports whose filters
+    it passes, and the reports are made from the sums, which are stored."""
+    def among(column: str, members: Sequence | None) -> Column:
+        return F.lit(True) if members is None else F.col(column).isin(list(members))
+
+    def not_among(column: str, members: Sequence | None) -> Column:
+        return ~F.coalesce(F.col(column).isin(list(members)), F.lit(False)) if members else F.lit(True)
+
+    sums = an.grouped_together(star.withColumn("nu_dia", F.dayofmonth("dt_referencia")), {
+        "avg_price_by_category": (among("ds_categoria", categories) & among("ds_produto", products), ["ds_categoria"]),
+        "packaging_usage": (F.lit(True), ["ds_embalagem", "ds_embalagem_sigla", "cd_produto"]),
+        "product_variety_by_store": (not_among("cd_estabelecimento", exclude_stores), ["ds_razao_social", "cd_produto"]),
+        "avg_price_by_neighbourhood_category": (
+            not_among("cd_bairro", exclude_bairro) & among("ds_categoria", bundle_categories), ["cd_bairro", "ds_bairro", "ds_categoria"]),
+        "price_extreme_by_chain": (among("ds_produto", products), ["ds_produto", "ds_rede"]),
+        "daily_price_trend": (among("ds_produto", products), ["ds_produto", "nu_dia"]),
+    }, {"total": F.sum(PRICE), "priced": F.count(PRICE), PRICE: an.extreme(PRICE, mode)}, PRICE)
+    mean = (F.col("total").cast("double") / F.col("priced")).alias("avg_price")
+    trend = _with_extremes(sums["daily_price_trend"].select("ds_produto", "nu_dia", mean))
     return {
-        "avg_price_by_category": avg_price_by_category(star, categories, products),
-        "packaging_usage": packaging_usage(star),
-        "product_variety_by_store": product_variety_by_store(star, exclude_stores),
-        "avg_price_by_neighbourhood_category": avg_price_by_neighbourhood_category(
-            star, exclude_bairro, bundle_categories),
-        "price_extreme_by_chain": price_extreme_by_chain(star, mode, products),
-        "daily_price_trend": daily_price_trend(star, products),
+        "avg_price_by_category": sums["avg_price_by_category"].select("ds_categoria", mean),
+        "packaging_usage": packaging_usage(sums["packaging_usage"]),
+        "product_variety_by_store": product_variety_by_store(sums["product_variety_by_store"]),
+        "avg_price_by_neighbourhood_category": sums["avg_price_by_neighbourhood_category"].select(
+            "cd_bairro", "ds_bairro", "ds_categoria", mean),
+        "price_extreme_by_chain": price_extreme_by_chain(sums["price_extreme_by_chain"], mode),
+        "daily_price_trend": trend.select("ds_produto", "nu_dia", "avg_price", "reference_avg", "is_lowest", "is_highest"),
     }
 
 

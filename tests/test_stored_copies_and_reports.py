@@ -79,6 +79,24 @@ def test_a_bundles_filters_reach_their_own_reports(loaded):
         assert {report for report in plain if found.get(report) != plain[report]} == expected, name
 
 
+@pytest.mark.parametrize("mode", [1, 2])
+def test_a_bundle_equals_its_single_reports(loaded, mode):
+    star, products = loaded.read("star"), ["Arroz Tipo 1", "Desconhecido"]
+    single = {
+        "avg_price_by_category": reports.avg_price_by_category(star, ["MERCEARIA SECA"], products),
+        "packaging_usage": reports.packaging_usage(star),
+        "product_variety_by_store": reports.product_variety_by_store(star, ["030012"]),
+        "avg_price_by_neighbourhood_category": reports.avg_price_by_neighbourhood_category(star, [7]),
+        "price_extreme_by_chain": reports.price_extreme_by_chain(star, mode, products),
+        "daily_price_trend": reports.daily_price_trend(star, products),
+    }
+    bundle = reports.report_bundle(star, ["MERCEARIA SECA"], products, [7], None, ["030012"], mode)
+    assert list(bundle) == list(single)
+    for name, report in single.items():
+        assert bundle[name].schema.simpleString() == report.schema.simpleString()
+        assert sorted(map(str, bundle[name].collect())) == sorted(map(str, report.collect())), name
+
+
 def test_index_stays_over_months_without_shared_products(spark):
     # Prices double from January to February; March is missing, April has the same products again.
     months = [("05/01/2019", "1"), ("2019-02-05", "2"), ("05/04/2019 00:00:00", "8"), ("05/05/2019", "4"), ("06/05/2019", "0"), ("07/05/2019", "99")]
