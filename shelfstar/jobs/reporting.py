@@ -7,9 +7,9 @@ each report is a pure function of it from :mod:`shelfstar.plans.reports`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstar.jobs.common import refreshed_warehouse, star
+from shelfstar.jobs.common import CATALOGUE, read_source, refreshed_warehouse, star
+from shelfstar.plans import price_levels, shopping
 from shelfstar.plans import reports as rp
 
 
@@ -189,11 +189,7 @@ def basket_cost_by_neighbourhood(spark: SparkSession, source_dir: str, basket=No
 
     Without a basket, the five most observed catalogued products form it."""
     st = star(spark, source_dir)
-    if basket is None:
-        top = st.where(F.col("cd_produto") > 0).groupBy("cd_produto").count() \
-            .orderBy(F.col("count").desc(), "cd_produto").limit(5)
-        basket = [r[0] for r in top.collect()]
-    return rp.basket_cost_by_neighbourhood(st, basket)
+    return rp.basket_cost_by_neighbourhood(st, shopping.most_observed_products(st) if basket is None else basket)
 
 
 def report_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,3 +205,19 @@ def current_price_list(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods of equal prices of every catalogued product at every store."""
     return rp.price_history(star(spark, source_dir))
+
+
+def unit_price_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price per kilogram, litre or piece of every catalogued product."""
+    return shopping.unit_price_by_product(star(spark, source_dir), read_source(spark, source_dir, CATALOGUE))
+
+
+def cheapest_two_store_trip(spark: SparkSession, source_dir: str, basket=None) -> DataFrame:
+    """Per city, the two stores where a basket (by default the five most observed products) costs least."""
+    st = star(spark, source_dir)
+    return shopping.cheapest_two_store_trip(st, shopping.most_observed_products(st) if basket is None else basket)
+
+
+def store_price_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How dear each store is for the same products, 100 being usual."""
+    return price_levels.store_price_levels(star(spark, source_dir))
