@@ -13,6 +13,7 @@ from shelfstar.plans import incremental as inc
 from shelfstar.plans import survey as sv
 from shelfstar.plans.survey import STAGED_SURVEY_SCHEMA
 from shelfstar.plans.warehouse import Warehouse
+from shelfstar.sources.storage import list_children
 from shelfstar.streaming import daily_prices, deliveries
 from tests.helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 from tests.survey_rows import CATALOGUE, catalogue_frame, survey_frame, survey_line
@@ -165,3 +166,16 @@ def test_single_dimensions_are_loaded_week_by_week(spark, source, tmp_path):
         loaded = inc.replay_dimension(wh, lines, spec)
         assert len({batch[1] for batch in wh.table(spec.name).batches()}) > 1
         assert_same_rows(spark_rows(loaded), spark_rows(inc.first_seen_members(lines, spec)), spec.name)
+
+
+def test_the_next_week_is_written_while_one_is_loaded(spark, source, tmp_path):
+    lines, _ = read_lines(spark, source)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    weeks = inc.written_ahead(wh, inc.split_by_week(lines))
+    label, written = next(weeks)
+    assert (label, written.rows, written.broken) == ("20190701", 4, {})
+    assert wh.stage_checked(written).count() == 4
+    # A load that stops here removes the next week's lines and keeps the staged ones.
+    weeks.close()
+    assert list_children(spark, wh.table("stg_survey").root + "/_pending") == []
+    assert wh.read("stg_survey").count() == 4
