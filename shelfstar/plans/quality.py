@@ -83,17 +83,19 @@ def delivery_manifest(staged: DataFrame) -> DataFrame:
 
     One scan, two aggregation levels: first one row per line of a file with
     its number of copies (which are identical), then one row per file.  Repeated lines are lines minus the
-    distinct contents of the file."""
+    distinct contents of the file.  A line's content is compared by its SHA-256, so its text isn't shuffled."""
     week = F.to_date(F.regexp_extract("src_file", r"([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    lines = staged.groupBy("src_file", "src_line", *sv.SURVEY_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies")).select(
-        "src_file", "n_copies", F.struct(*sv.SURVEY_COLUMNS).alias("line"))
-    d = cl.try_day_first_date(F.col("line.DATA_PESQUISA"))
+    text = F.to_json(F.struct(*sv.SURVEY_COLUMNS), {"ignoreNullFields": "false"})
+    lines = staged.select("src_file", "src_line", F.unhex(F.sha2(text, 256)).alias("line"), cl.try_day_first_date("DATA_PESQUISA").alias("day"),
+                          F.col("PRECO_PESQUISADO").isNull().alias("no_price")).groupBy("src_file", "src_line", "line").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min("day").alias("day"), F.max("no_price").alias("no_price"))
+    d = F.col("day")
     out = lines.groupBy("src_file").agg(
         F.max("n_copies").alias("copies"), F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("line").alias("n_distinct"),
         F.min(d).alias("min_date"), F.max(d).alias("max_date"),
         F.count_if(d < week).alias("n_late"),
-        F.count_if(F.col("line.PRECO_PESQUISADO").isNull()).alias("n_null_price"))
+        F.count_if("no_price").alias("n_null_price"))
     return out.select("src_file", week.alias("delivery_week"), F.col("copies").cast("long"),
                       F.col("n_lines").cast("long"),
                       (F.col("n_lines") - F.col("n_distinct")).cast("long").alias("n_repeat_lines"),
