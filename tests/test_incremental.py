@@ -15,6 +15,7 @@ from shelfstar.plans.survey import STAGED_SURVEY_SCHEMA
 from shelfstar.plans.warehouse import Warehouse
 from shelfstar.sources.storage import list_children
 from shelfstar.streaming import daily_prices, deliveries
+from shelfstar.workspace import workspace_base
 from tests.helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 from tests.survey_rows import CATALOGUE, catalogue_frame, survey_frame, survey_line
 
@@ -179,3 +180,13 @@ def test_the_next_week_is_written_while_one_is_loaded(spark, source, tmp_path):
     weeks.close()
     assert list_children(spark, wh.table("stg_survey").root + "/_pending") == []
     assert wh.read("stg_survey").count() == 4
+
+
+def test_single_dimension_loads_store_members_only(spark, source, tmp_path):
+    lines, _ = read_lines(spark, source)
+    before = set(list_children(spark, workspace_base(spark)))
+    inc.replay_dimension(Warehouse(spark, str(tmp_path / "wh")), lines, sv.DIM_STORE)
+    folder, = set(list_children(spark, workspace_base(spark))) - before
+    stored = spark.read.parquet(f"{workspace_base(spark)}/{folder}")
+    assert set(stored.columns) == {"_group", *sv.DIM_STORE.attributes}
+    assert stored.count() == stored.distinct().count()
