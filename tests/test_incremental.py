@@ -190,3 +190,18 @@ def test_single_dimension_loads_store_members_only(spark, source, tmp_path):
     stored = spark.read.parquet(f"{workspace_base(spark)}/{folder}")
     assert set(stored.columns) == {"_group", *sv.DIM_STORE.attributes}
     assert stored.count() == stored.distinct().count()
+
+
+def jobs_of_replay(spark, wh, n_weeks):
+    days = [dt.date(2019, 7, 1) + dt.timedelta(weeks=i) for i in range(n_weeks)]
+    lines = [survey_line(f"pesquisa_c1_{day:%Y%m%d}.csv", 2, DATA_PESQUISA=f"{day:%d/%m/%Y}", CODIGO_BAIRRO=str(i + 1)) for i, day in enumerate(days)]
+    first = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    logs = inc.replay_deliveries(wh, survey_frame(spark, lines), catalogue_frame(spark, CATALOGUE))
+    assert [(x.loaded_rows, x.new_neighbourhoods) for x in logs] == [(1, 1)] * n_weeks
+    assert [row[0] for row in wh.read("d_bairro").where("sk_bairro > 0").orderBy("sk_bairro").select("cd_bairro").collect()] == list(range(1, n_weeks + 1))
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup()) - first
+
+
+def test_more_weeks_take_no_more_jobs(spark, tmp_path):
+    few = jobs_of_replay(spark, Warehouse(spark, str(tmp_path / "few")), 3)
+    assert jobs_of_replay(spark, Warehouse(spark, str(tmp_path / "many")), 9) <= few + 6
