@@ -205,3 +205,13 @@ def jobs_of_replay(spark, wh, n_weeks):
 def test_more_weeks_take_no_more_jobs(spark, tmp_path):
     few = jobs_of_replay(spark, Warehouse(spark, str(tmp_path / "few")), 3)
     assert jobs_of_replay(spark, Warehouse(spark, str(tmp_path / "many")), 9) <= few + 6
+
+
+def test_a_week_with_an_unreadable_price_fails_after_the_weeks_before(spark, tmp_path):
+    # The price is made up for this test.
+    lines = survey_frame(spark, weekly_lines() + [survey_line("pesquisa_c1_20190722.csv", 2, DATA_PESQUISA="22/07/2019", PRECO_PESQUISADO="3,4,9")])
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(Exception, match="PRECO_PESQUISADO"):
+        inc.replay_deliveries(wh, lines, catalogue_frame(spark, CATALOGUE))
+    assert inc.restart_point(wh) == "20190715"
+    assert list_children(spark, wh.table("stg_survey").root + "/_pending") == []
