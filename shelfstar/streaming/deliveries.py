@@ -51,36 +51,54 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
     return json.loads(line)["id"].replace("-", "")
 
 
-def _earlier_loads(wh: Warehouse, week: str, stream: str) -> tuple[dt.date | None, list[str]]:
-    """The latest date of the weeks before, if later ones are loaded too, and the week's batches from elsewhere."""
+def _week_batches(wh: Warehouse) -> list[tuple[str | None, str, str]]:
+    """Each fact batch's delivery week, if its label has one, its label and its folder's value."""
     batches = [(re.match("[0-9]{8}(?=-|$)", label), label, name.removeprefix("batch=")) for _, label, name in wh.table("f_pesquisa").batches()]
-    others = [name for own, label, name in batches if own and own[0] == week and not label.startswith(f"{week}-{stream}-")]
-    if all(own is None or own[0] < week for own, _, _ in batches):
-        return None, others
-    before = [name for own, _, name in batches if own is None or own[0] < week]
+    return [(week and week[0], label, name) for week, label, name in batches]
+
+
+def _batches_from_elsewhere(wh: Warehouse, week: str, stream: str) -> list[str]:
+    """The week's batches that another stream or load published."""
+    return [name for own, label, name in _week_batches(wh) if own == week and not label.startswith(f"{week}-{stream}-")]
+
+
+def _latest_before(wh: Warehouse, week: str) -> dt.date | None:
+    """The latest date of the weeks before, if this or later ones are loaded too."""
+    batches = _week_batches(wh)
+    if all(own is None or own < week for own, _, _ in batches):
+        return None
+    before = [name for own, _, name in batches if own is None or own < week]
     latest = wh.table("f_pesquisa").read_partitions(F.col("batch").isin(before)).agg(F.max("dt_pesquisa")).first()[0]
-    return latest or sv.NO_WATERMARK, others
+    return latest or sv.NO_WATERMARK
 
 
 def load_micro_batch(wh: Warehouse, catalogue: DataFrame, lines: DataFrame, batch_id: int,
                      load_ts: dt.datetime | None = None, stream: str = "") -> list[inc.BatchLog]:
-    """Load the delivery weeks of one micro-batch, skipping those that this micro-batch has published."""
-    done = {label for _, label, _ in wh.table("f_pesquisa").batches()}
+    """Load the delivery weeks of one micro-batch, skipping those that this micro-batch has published.
+
+    Weeks up to the latest loaded one are loaded one by one, each past the dates of the weeks before it."""
+    fact = wh.table("f_pesquisa")
+    done = {label for _, label, _ in fact.batches()}
+    latest = max((week for week, _, _ in _week_batches(wh) if week), default=None)
     lines = inc.accept_files(wh, lines, f"{stream}-{batch_id}")
+
+    def name(week: str) -> str:
+        return f"{week}-{stream}-{batch_id}"
+
+    def missing(week: str, week_lines: DataFrame) -> DataFrame:
+        others = _batches_from_elsewhere(wh, week, stream)
+        if not others:
+            return week_lines
+        loaded = fact.read_partitions(F.col("batch").isin(others), with_provenance=True)
+        return week_lines.join(loaded.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti")
+
     logs = []
-    for label, week_lines in inc.split_by_week(lines):
-        name = f"{label}-{stream}-{batch_id}"
-        if name in done:
-            continue
-        after, others = _earlier_loads(wh, label, stream)
-        if others:
-            loaded = wh.table("f_pesquisa").read_partitions(F.col("batch").isin(others), with_provenance=True)
-            week_lines = week_lines.join(loaded.select("src_file", "src_line").distinct(), ["src_file", "src_line"], "left_anti")
-        dims, facts = inc.load_batch(wh, week_lines, catalogue, name, load_ts, after)
-        logs.append(inc.BatchLog(dt.datetime.strptime(label, "%Y%m%d").date(), facts.staged_rows,
-                                 facts.loaded_rows, facts.skipped_rows, facts.watermark_after,
-                                 dims["d_bairro"].added, dims["d_estabelecimento"].added))
-    return logs
+    if latest is not None:
+        known = inc.split_by_week(lines.where(inc.delivery_week_label() <= latest))
+        for week, week_lines in inc.written_ahead(wh, ((week, missing(week, rows)) for week, rows in known if name(week) not in done)):
+            logs.append(inc.batch_log(week, *inc.load_batch(wh, week_lines, catalogue, name(week), load_ts, _latest_before(wh, week))))
+        lines = lines.where(inc.delivery_week_label() > latest)
+    return logs + inc.load_weeks(wh, lines, catalogue, load_ts, name)
 
 
 def load_every_line(wh: Warehouse, catalogue: DataFrame, lines: DataFrame, label: str,
