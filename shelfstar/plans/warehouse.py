@@ -481,12 +481,10 @@ class Warehouse:
     def materialize_star(self) -> DataFrame:
         """Store the star as a new snapshot that replaces the previous one.
 
-        Rows are sorted by category and product inside each written file (a
-        local sort, no shuffle), so the Parquet statistics of each row group
-        cover few categories and products and filtered reports skip most of
-        the snapshot."""
+        Rows keep the fact table's order: sorting the joined rows, which are
+        several times wider, would spill most of the snapshot to disk."""
         table = self.table("star")
-        table.replace(self.star().sortWithinPartitions("ds_categoria", "ds_produto"))
+        table.replace(self.star())
         return table.read()
 
     def materialize_standard_star(self, lines: DataFrame) -> DataFrame:

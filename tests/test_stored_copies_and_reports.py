@@ -9,6 +9,7 @@ import pytest
 from shelfstar.plans import reports
 from shelfstar.plans.price_index import monthly_price_index
 from shelfstar.plans.warehouse import Warehouse
+from shelfstar.sources.storage import Table
 from tests.survey_rows import CATALOGUE, catalogue_frame, survey_frame, survey_line
 
 LINES = [
@@ -106,3 +107,12 @@ def test_index_stays_over_months_without_shared_products(spark):
     found = sorted((r.ds_categoria, r.month.month, r.n_products, round(r.price_index, 6)) for r in rows)
     assert found == [("Desconhecido", 3, 0, 100.0), ("MERCEARIA SECA", 1, 0, 100.0), ("MERCEARIA SECA", 2, 1, 200.0),
                      ("MERCEARIA SECA", 4, 0, 200.0), ("MERCEARIA SECA", 5, 1, 100.0)]
+
+
+def test_the_star_is_stored_without_sorting_its_wide_rows(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.refresh(survey_frame(spark, [survey_line("pesquisa_c1_20190701.csv", 2)]), catalogue_frame(spark, CATALOGUE))
+    plans, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or replace(table, rows))
+    assert wh.materialize_star().count() == 1
+    assert len(plans) == 1 and "Sort" not in plans[0]
