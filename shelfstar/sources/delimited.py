@@ -58,7 +58,8 @@ def read_delimited(spark: SparkSession, path: str | Sequence[str], sep: str = ";
     header = F.min(F.col("_offset") + F.col("_filled") - F.col("_first")).over(per_file)
     offsets = offsets.select("_path", "_block", "_first", "_offset", header.alias("_header"))
     place = F.col("_offset") + F.col("_rid") - F.col("_first")
-    lined = tagged.join(offsets, ["_path", "_block"]).where(filled & (place > F.col("_header")))
+    # One small row per split, so the lines themselves are not shuffled.
+    lined = tagged.join(F.broadcast(offsets), ["_path", "_block"]).where(filled & (place > F.col("_header")))
     text = F.col("value") if encoding.upper() in ("UTF-8", "UTF8") else F.decode(F.col("value").cast("binary"), encoding)
     fields = lined.select("src_file", (place + 1).alias("src_line"), F.split(text, re.escape(sep), -1).alias("_fields"))
     wrong = F.raise_error(F.format_string("%s, line %d: not as many fields as in the header", "src_file", "src_line"))

@@ -111,3 +111,10 @@ def test_a_short_line_stops_the_read_and_other_encodings_work(spark, scratch_dir
     with open(os.path.join(scratch_dir, "latin.csv"), "w", encoding="ISO-8859-1") as fh:
         fh.write("A;B\nSÃO;é\n")
     assert [tuple(r) for r in read_delimited(spark, scratch_dir + "/latin.csv", encoding="ISO-8859-1").collect()] == [("latin.csv", 2, "SÃO", "é")]
+
+
+def test_lines_are_numbered_without_shuffling_their_text(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "produto.csv")
+    write_text(path, ["A;B", "1;x", "2;y"])
+    plan = read_delimited(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
