@@ -19,6 +19,7 @@ from shelfstar.operators import analysis as an
 
 PRICE = "vl_preco_pesquisado"
 DEFAULT_CATEGORY = "HORTIFRUTIGRANJEIROS"  # fresh produce
+HISTORY_ROWS_PER_PART = 500_000
 
 
 def avg_price_by_category(star: DataFrame, categories: Sequence[str] | None = None,
@@ -305,8 +306,11 @@ def current_price_list(star: DataFrame) -> DataFrame:
 def price_history(star: DataFrame) -> DataFrame:
     """For each catalogued product at each store, the periods in which its surveyed price stayed the same.
 
-    A day with several prices counts with its lowest; the last period is open."""
-    days = star.where(F.col(PRICE).isNotNull() & (F.col("sk_produto") > 0)).groupBy(
+    A day with several prices counts with its lowest; the last period is open.
+    The prices are dealt out once, in parts whose size does not grow with the star."""
+    parts = max(star.sparkSession.sparkContext.defaultParallelism, star.count() // HISTORY_ROWS_PER_PART)
+    prices = star.where(F.col(PRICE).isNotNull() & (F.col("sk_produto") > 0)).select("cd_rede", "cd_filial", "cd_produto", "dt_pesquisa", PRICE)
+    days = prices.repartition(parts, "cd_rede", "cd_filial", "cd_produto").groupBy(
         "cd_rede", "cd_filial", "cd_produto", "dt_pesquisa").agg(F.min(PRICE).alias(PRICE))
     own = Window.partitionBy("cd_rede", "cd_filial", "cd_produto").orderBy("dt_pesquisa")
     changed = F.when(F.lag(PRICE).over(own) == F.col(PRICE), 0).otherwise(1)

@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from shelfstar.plans import reports
 from shelfstar.plans.price_levels import store_price_levels
 from shelfstar.plans.shopping import cheapest_two_store_trip, unit_price_by_product
 from tests.survey_rows import catalogue_frame
@@ -88,3 +89,11 @@ def test_unit_prices_of_empty_packs_and_free_products(spark):
     actual = {r.cd_produto: (r.base_unit, r.unit_price, r.times_cheapest) for r in unit_price_by_product(star, catalogue).collect()}
     assert actual == {1: ("KG", 8.0, 1.0), 2: ("KG", 10.0, 1.25), 3: ("KG", None, None), 4: ("UN", 1.0, 1.0), 5: ("UN", 2.0, 2.0),
                       6: ("RL", 0.0, None), 7: ("RL", 0.5, None)}
+
+
+def test_price_history_is_dealt_out_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(reports, "HISTORY_ROWS_PER_PART", 2)
+    star = star_frame(spark, [("CURITIBA", "01", "0001", code, "2.50") for code in range(1, 61)])
+    history = reports.price_history(star)
+    assert history.count() == 60
+    assert history.rdd.getNumPartitions() == 30
