@@ -22,8 +22,9 @@ CATALOGUE = "catalogue_raw"
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw table, spread over the session's cores if it is coarsely split."""
-    return spread_input(spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet"))
+    """One raw table, spread over the session's cores if it is small and coarsely split."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    return spread_input(spark.read.parquet(path), files_state(spark, path)[1])
 
 
 def fresh_warehouse(spark: SparkSession, kind: str = "warehouse", **kwargs) -> Warehouse:

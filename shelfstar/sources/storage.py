@@ -33,6 +33,8 @@ from shelfstar.workspace import built_once
 _BATCH_RE = re.compile(r"^batch=(\d+)-(.*)$")
 _VERSION_RE = re.compile(r"^version=(\d+)$")
 RESTATED = "restated-"
+#: Largest input on disk whose rows are dealt out anew.
+SPREAD_BYTES = 32 * 1024 * 1024
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,15 +84,16 @@ def has_parquet(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a frame read in fewer parts than the session can run at once.
+def spread_input(df: DataFrame, size: int) -> DataFrame:
+    """Spread a small input, of ``size`` bytes on disk, that is read in fewer parts than the session can run at once.
 
-    A source of a few large files or row groups is read by only a few
-    tasks; a round-robin repartition once at the start lets every later
-    step use the whole cluster.  Inputs already split finer are untouched,
-    so at scale this adds no shuffle."""
+    A small file has one or two row groups, which only as many tasks can read;
+    a round-robin repartition once at the start lets every later step use the
+    whole cluster.  A larger input stays as it is: Spark reads it in about as
+    many parts as there are cores, and dealing out all its wide rows to gain
+    the last part or two would shuffle and spill many times its size."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if size <= SPREAD_BYTES and df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfstar.operators.projection import select_rename
 from shelfstar.sources.delimited import NULL_MARKERS, read_delimited, write_delimited
 from shelfstar.sources.scan import scan
+from shelfstar.sources.storage import SPREAD_BYTES, spread_input
 
 
 def write_text(path, lines):
@@ -118,3 +119,11 @@ def test_lines_are_numbered_without_shuffling_their_text(spark, scratch_dir):
     write_text(path, ["A;B", "1;x", "2;y"])
     plan = read_delimited(spark, path)._jdf.queryExecution().optimizedPlan().toString()
     assert "rightHint=(strategy=broadcast)" in plan
+
+
+def test_only_small_inputs_are_dealt_out_anew(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "lines.parquet")
+    spark.range(100).coalesce(1).write.parquet(path)
+    lines = spark.read.parquet(path)
+    assert spread_input(lines, SPREAD_BYTES).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_input(lines, SPREAD_BYTES + 1).rdd.getNumPartitions() == 1
