@@ -19,7 +19,7 @@ from shelfstar.operators.analysis import group_median
 from shelfstar.operators.lookup import sized_broadcast
 from shelfstar.plans import survey as sv
 from shelfstar.sources.storage import Table
-from shelfstar.workspace import built_once
+from shelfstar.workspace import built_once, ensure_checkpoint_dir
 
 # Drafted maximum text lengths, per table and column, in characters.
 MAX_LENGTHS = [
@@ -250,21 +250,33 @@ def survey_coverage_by_week_city(staged: DataFrame) -> DataFrame:
         F.count_distinct("cd_bairro").alias("n_neighbourhoods"))
 
 
-def mistyped_prices(lines: DataFrame, factor: float = 10) -> DataFrame:
-    """Survey lines priced above ``factor`` times their product's median, with that median.
+def without_copies(lines: DataFrame) -> DataFrame:
+    """Survey lines, each once however often its file was delivered.
+
+    Only the lines of files that have copies are dealt out to drop them; the
+    text of all others isn't shuffled."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    copied = lines.groupBy("src_file", "src_line").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("src_file").alias("_file")).distinct()
+    files = sized_broadcast(copied.checkpoint())
+    same = F.col("src_file").eqNullSafe(F.col("_file"))
+    return lines.join(files, same, "left_anti").unionByName(lines.join(files, same, "left_semi").dropDuplicates(["src_file", "src_line"]))
 
-    Lines are counted once however often their file was delivered."""
-    typed = sv.typed_observations(lines.dropDuplicates(["src_file", "src_line"])).select(
-        "src_file", "src_line", "dt_pesquisa", "cd_produto", "vl_preco_pesquisado")
+
+def mistyped_prices(lines: DataFrame, factor: float = 10) -> DataFrame:
+    """Survey lines, given once each, that are priced above ``factor`` times their product's median, with that median."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    typed = sv.typed_observations(lines).select("src_file", "src_line", "dt_pesquisa", "cd_produto", "vl_preco_pesquisado")
     medians = group_median(typed, ["cd_produto"], "vl_preco_pesquisado", "median_price")
-    joined = typed.join(medians.withColumn("median_price", F.col("median_price").cast("decimal(13,3)")), "cd_produto")
+    medians = medians.withColumn("median_price", F.col("median_price").cast("decimal(13,3)")).checkpoint()
+    joined = typed.join(sized_broadcast(medians), "cd_produto")
     return joined.where(F.col("vl_preco_pesquisado") > F.lit(Decimal(str(factor))) * F.col("median_price")).select(
         "src_file", "src_line", "dt_pesquisa", "cd_produto", "vl_preco_pesquisado", "median_price")
 
 
 def split_mistyped(lines: DataFrame, quarantine: Table, clean: Table, factor: float = 10) -> DataFrame:
     """Write the mistyped lines to one table and all others, unchanged and once each, to another; return the former."""
-    quarantine.replace(mistyped_prices(lines, factor))
+    once = without_copies(lines)
+    quarantine.replace(mistyped_prices(once, factor))
     found = quarantine.read()
-    clean.replace(lines.dropDuplicates(["src_file", "src_line"]).join(found.select("src_file", "src_line"), ["src_file", "src_line"], "left_anti"))
+    clean.replace(once.join(sized_broadcast(found.select("src_file", "src_line")), ["src_file", "src_line"], "left_anti"))
     return found

@@ -29,3 +29,10 @@ def test_mistyped_prices_are_set_aside(spark, scratch_dir):
     assert {r.src_line for r in found} == expected and len(found) == len(expected) > 0
     assert all(float(r.median_price) == median for r in found)
     assert sorted(map(tuple, clean.read().collect())) == sorted(line for line in lines if line[1] not in expected)
+
+
+def test_only_files_with_copies_lose_lines(spark):
+    # The first file came twice, in part; the lines of both files have equal texts.
+    first, second = ([survey_line(src_file=f"pesquisa_t1_{day}.csv", src_line=i) for i in range(4)] for day in ("20190701", "20190708"))
+    once = qa.without_copies(survey_frame(spark, first + second + first[1:]))
+    assert sorted(map(tuple, once.collect())) == first + second
