@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.jobs import common, reporting
 from shelfstar.plans import survey as sv
+from tests.survey_rows import survey_frame, survey_line
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -45,3 +46,15 @@ def test_report_filters_reach_the_scan(spark, data_dir, capsys):
     assert "ds_categoria" in pushed
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert schema.count(":") == 2
+
+
+def test_member_texts_are_cleansed_once(spark, capsys, scratch_dir):
+    # Made-up lines: the first two write the same code in two ways.
+    path = scratch_dir + "/lines"
+    survey_frame(spark, [survey_line(src_line=2, CODIGO_BAIRRO="7"), survey_line(src_line=3, CODIGO_BAIRRO="7.0"), survey_line(src_line=4, CODIGO_BAIRRO="8")]) \
+        .write.parquet(path)
+    lines = spark.read.parquet(path)
+    members = sv.members_by(lines, "d_bairro", F.col("src_file"))
+    assert sorted(r.cd_bairro for r in members.collect()) == [7, 8]
+    # What is cleansed are the stored texts, not the lines.
+    assert "Scan ExistingRDD" in plan_text(members, capsys)
