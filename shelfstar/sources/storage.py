@@ -22,7 +22,10 @@ writer at a time (batch numbers come from listing the published folders).
 from __future__ import annotations
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,12 @@ _VERSION_RE = re.compile(r"^version=(\d+)$")
 RESTATED = "restated-"
 #: Largest input on disk whose rows are dealt out anew.
 SPREAD_BYTES = 32 * 1024 * 1024
+#: Folders that one task writes side by side; rows of further ones are sorted first.
+OPEN_FOLDERS = 100
+
+_lock = threading.Lock()
+#: Each session's partitioned writes under way, and its own setting.
+_writes: dict[SparkSession, tuple[int, str]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -98,6 +107,27 @@ def spread_input(df: DataFrame, size: int) -> DataFrame:
     return df
 
 
+@contextmanager
+def unsorted_folders(spark: SparkSession) -> Iterator[None]:
+    """Let partitioned writes keep their folders' files open, so that a task's rows need no sort, which would spill.
+
+    Writes may run side by side; the session's own setting is back after the last one."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with _lock:
+        running, before = _writes.get(spark) or (0, spark.conf.get(setting))
+        _writes[spark] = running + 1, before
+        spark.conf.set(setting, OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        with _lock:
+            running, before = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, before
+            else:
+                spark.conf.set(setting, before)
+
+
 class Table:
     """One warehouse table under ``root``."""
 
@@ -211,7 +241,8 @@ class Table:
         if self.partition_cols:
             writer = writer.partitionBy(*self.partition_cols)
         self._own.add(pending)
-        writer.parquet(pending)
+        with unsorted_folders(df.sparkSession):
+            writer.parquet(pending)
         return pending
 
     def stage_write_each(self, df: DataFrame, group: str) -> tuple[str, dict[str, str]]:
@@ -221,7 +252,8 @@ class Table:
         pending = self._pending_path()
         columns = _stored_columns(StructType(self.schema.fields + self.provenance.fields), (group, *self.partition_cols))
         self._own.add(pending)
-        df.select(*columns).write.mode("errorifexists").partitionBy(group, *self.partition_cols).parquet(pending)
+        with unsorted_folders(df.sparkSession):
+            df.select(*columns).write.mode("errorifexists").partitionBy(group, *self.partition_cols).parquet(pending)
         folders = {name.removeprefix(f"{group}="): f"{pending}/{name}" for name in list_children(self.spark, pending) if name.startswith(f"{group}=")}
         self._own.update(folders.values())
         return pending, folders

@@ -3,12 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfstar.operators.projection import select_rename
 from shelfstar.sources.delimited import NULL_MARKERS, read_delimited, write_delimited
 from shelfstar.sources.scan import scan
-from shelfstar.sources.storage import SPREAD_BYTES, spread_input
+from shelfstar.sources.storage import SPREAD_BYTES, Table, spread_input
 
 
 def write_text(path, lines):
@@ -127,3 +129,21 @@ def test_only_small_inputs_are_dealt_out_anew(spark, scratch_dir):
     lines = spark.read.parquet(path)
     assert spread_input(lines, SPREAD_BYTES).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_input(lines, SPREAD_BYTES + 1).rdd.getNumPartitions() == 1
+
+
+def test_rows_written_by_folder_are_not_sorted(spark, scratch_dir, monkeypatch):
+    # Spark sorts a task's rows by folder unless the task may keep several files open.
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before = spark.conf.get(setting)
+    table = Table(spark, os.path.join(scratch_dir, "by_month"), StructType([StructField("n", LongType())]), partition_cols=("month",))
+    rows = spark.range(240).select(F.col("id").alias("n"), F.format_string("m%03d", F.col("id") % 120).alias("month"))
+    table.append(rows, "all")
+    assert min(seen) > 0 and spark.conf.get(setting) == before
+    assert sorted(r["n"] for r in table.read().collect()) == list(range(240))
+    assert len(table.partition_values("month")) == 120
