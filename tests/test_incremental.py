@@ -13,7 +13,7 @@ from shelfstar.plans import incremental as inc
 from shelfstar.plans import survey as sv
 from shelfstar.plans.survey import STAGED_SURVEY_SCHEMA
 from shelfstar.plans.warehouse import Warehouse
-from shelfstar.sources.storage import list_children
+from shelfstar.sources.storage import Table, list_children
 from shelfstar.streaming import daily_prices, deliveries
 from shelfstar.workspace import workspace_base
 from tests.helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
@@ -215,3 +215,20 @@ def test_a_week_with_an_unreadable_price_fails_after_the_weeks_before(spark, tmp
         inc.replay_deliveries(wh, lines, catalogue_frame(spark, CATALOGUE))
     assert inc.restart_point(wh) == "20190715"
     assert list_children(spark, wh.table("stg_survey").root + "/_pending") == []
+
+
+def test_weekly_lines_are_stored_without_a_shuffle(spark, tmp_path, monkeypatch):
+    written, write = [], Table.stage_write_each
+
+    def watched(table, df, group):
+        if table.root.endswith("/stg_survey"):
+            written.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(table, df, group)
+
+    monkeypatch.setattr(Table, "stage_write_each", watched)
+    wh = Warehouse(spark, str(tmp_path / "weeks"))
+    lines = survey_frame(spark, [survey_line(f"pesquisa_t1_{week}.csv", n, DATA_PESQUISA=day)
+                                 for week, day in (("20190701", "01/07/2019"), ("20190708", "08/07/2019")) for n in (2, 3)])
+    logs = inc.load_weeks(wh, lines, wh.stage_catalogue(catalogue_frame(spark, CATALOGUE)))
+    assert len(written) == 1 and "Exchange" not in written[0]
+    assert [log.loaded_rows for log in logs] == [2, 2]
